@@ -25,7 +25,8 @@ def strip_ws(col: Column) -> Column:
 
 
 def is_missing_token(col: Column) -> Column:
-    return col.isin(MISSING_TOKENS)
+    """True for missing-value text; a text cell without any value counts as empty."""
+    return col.isNull() | col.isin(MISSING_TOKENS)
 
 
 def cell_text(cell: Column) -> Column:

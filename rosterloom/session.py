@@ -56,3 +56,36 @@ def checkpoint_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="rosterloom-ckpt-"))
         return sc.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running rosterloom jobs")
+
+
+_SHIPPED: dict[str, set] = {}
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Make a Python package importable in executor Python workers.
+
+    Functions handed to ``mapInArrow`` or ``applyInPandas`` are pickled by
+    reference to their module, so the module must exist on every executor;
+    ``addPyFile`` distributes a zip of the package with the job (once per
+    SparkContext and package).
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    package_dir = os.path.abspath(package_dir)
+    done = _SHIPPED.setdefault(key, set())
+    if package_dir in done:
+        return
+    parent, name = os.path.split(package_dir)
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="pyfiles-"), name), "zip", parent, name)
+    sc.addPyFile(archive)
+    done.add(package_dir)
+
+
+def ship_rosterloom(spark: SparkSession) -> None:
+    """Ship this library to the executors' Python workers."""
+    import os
+
+    ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
