@@ -1,0 +1,21 @@
+-- Brute-force pairs: same client and birth date, names within two edits.
+WITH k AS (
+  SELECT *, split_part(src_file, '/', 2) AS client,
+         nullif(upper(regexp_replace(emp_code, '^[\s\pZ\x0b\x85]+|[\s\pZ\x0b\x85]+$', '', 'g')), '') AS emp_key,
+         CASE WHEN length(regexp_replace(cnic, '[^0-9]', '', 'g')) = 13
+               AND regexp_replace(cnic, '[^0-9]', '', 'g')
+                   <> repeat(left(regexp_replace(cnic, '[^0-9]', '', 'g'), 1), 13)
+              THEN regexp_replace(cnic, '[^0-9]', '', 'g') END AS cnic_key
+  FROM staged_uploads),
+latest AS (
+  SELECT client, emp_key, upload_id, src_row, emp_name, cnic_key, dob, ins_start_date, ins_end_date
+  FROM k WHERE emp_key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY client, emp_key ORDER BY upload_id DESC, src_row DESC) = 1),
+n AS (SELECT client, emp_key, dob,
+             regexp_replace(regexp_replace(lower(emp_name), '^[\s\pZ\x0b\x85]+|[\s\pZ\x0b\x85]+$', '', 'g'),
+                            '[\s\pZ\x0b\x85]+', ' ', 'g') AS nf
+      FROM latest WHERE dob IS NOT NULL AND emp_name IS NOT NULL)
+SELECT a.client, a.emp_key AS emp_a, b.emp_key AS emp_b, a.nf AS name_a, b.nf AS name_b,
+       CAST(levenshtein(a.nf, b.nf) AS INTEGER) AS distance
+FROM n a JOIN n b ON a.client = b.client AND a.dob = b.dob AND a.emp_key < b.emp_key
+WHERE levenshtein(a.nf, b.nf) <= 2
