@@ -40,9 +40,9 @@ def records(staged: DataFrame) -> DataFrame:
     ins_start_date, ins_end_date, name_trim.
     """
     k = keyed(staged)
-    rec = k.groupBy("client", "emp_key", "upload_id").agg(
-        F.max_by(F.struct("src_row", *RECORD_FIELDS), "src_row").alias("r")
-    )
+    # The largest struct is the row with the largest src_row; comparing the
+    # remaining fields too keeps the choice independent of row order.
+    rec = k.groupBy("client", "emp_key", "upload_id").agg(F.max(F.struct("src_row", *RECORD_FIELDS)).alias("r"))
     return rec.select("client", "emp_key", "upload_id", "r.*").withColumn("name_trim", strip_ws(F.col("emp_name")))
 
 

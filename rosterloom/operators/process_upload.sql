@@ -1,5 +1,5 @@
 -- One audit row per staged upload under the three example rules.
-WITH u AS (SELECT upload_id, arg_min_null(client_code, src_row) AS uc, min(src_file) AS file_name
+WITH u AS (SELECT upload_id, arg_min_null(client_code, {'r': src_row, 'n': client_code IS NOT NULL, 'c': coalesce(client_code, '')}) AS uc, min(src_file) AS file_name
            FROM staged_uploads GROUP BY upload_id),
 r AS (SELECT s.upload_id, u.uc, u.file_name,
              (s.emp_name IS NULL OR s.cnic IS NULL)
