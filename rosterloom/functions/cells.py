@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 # Text that a spreadsheet reader treats as a missing value (compared exactly).
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "#N/A", "<NA>"]
 
-# Unicode-aware outer white space, as str.strip() understands it for letters
-# and spaces; (?U) switches Java's \s to the Unicode White_Space property.
-_OUTER_WS = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form
+# feed, carriage return, space, next line, no-break space, ogham space mark,
+# en quad through hair space, line separator, paragraph separator, narrow
+# no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing white space of any Unicode kind."""
-    return F.regexp_replace(col, _OUTER_WS, "")
+    """Remove leading and trailing white space of any Unicode kind (a plain
+    character trim, no regular expression)."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def is_missing_token(col: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterloom.functions.keys import client_of, cnic_key, digits_only, email_key, name_form, passport_key
 from rosterloom.operators.history import keyed, latest_records
-from rosterloom.session import checkpoint_dir
+from rosterloom.session import checkpoint_dir, materialize
 
 
 def cnic_shared_by_employees(staged: DataFrame) -> DataFrame:
@@ -222,14 +222,14 @@ def person_clusters(staged: DataFrame, max_rounds: int = 100) -> DataFrame:
     spark = staged.sparkSession
     checkpoint_dir(spark)
     nodes = keyed(staged).select(F.concat_ws("|", "client", "emp_key").alias("node"), "client", "emp_key").distinct()
-    edges = person_links(staged).checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    edges = person_links(staged).transform(materialize)
+    labels = nodes.select("node", F.col("node").alias("label")).transform(materialize)
     for _ in range(max_rounds):
         ident_label = edges.join(labels, "node").groupBy("ident").agg(F.min("label").alias("il"))
         proposed = edges.join(ident_label, "ident").groupBy("node").agg(F.min("il").alias("pl"))
         new_labels = labels.join(proposed, "node", "left").select(
             "node", F.least("label", F.coalesce("pl", "label")).alias("label"), (F.col("pl") < F.col("label")).alias("_chg")
-        ).checkpoint(eager=True)
+        ).transform(materialize)
         changed = new_labels.where(F.col("_chg")).limit(1).count()
         labels = new_labels.drop("_chg")
         if changed == 0:

@@ -51,12 +51,15 @@ def normalize_headers(sheet_rows: DataFrame) -> DataFrame:
     Columns: file_name, sheet_idx, position (0-based), raw, name.
     """
     h = sheet_rows.where(F.col("src_row") == 1).select(
-        "file_name", "sheet_idx",
-        F.arrays_zip(header_raw(F.col("cells")).alias("raw"), header_names(F.col("cells")).alias("name")).alias("z"),
+        "file_name", "sheet_idx", header_raw(F.col("cells")).alias("raws"), header_names(F.col("cells")).alias("names"),
     )
-    return h.select("file_name", "sheet_idx", F.posexplode("z").alias("position", "h")).select(
+    # posexplode_outer keeps the optimizer from re-deriving the names for an
+    # inferred non-empty filter; rows of empty header rows are dropped after.
+    ex = h.select("file_name", "sheet_idx", "raws", F.posexplode_outer("names").alias("position", "name")) \
+        .where(F.col("position").isNotNull())
+    return ex.select(
         "file_name", "sheet_idx", F.col("position").cast("int").alias("position"),
-        F.col("h.raw").alias("raw"), F.col("h.name").alias("name"),
+        F.try_element_at("raws", (F.col("position") + 1).cast("int")).alias("raw"), "name",
     )
 
 

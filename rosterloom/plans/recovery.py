@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rosterloom.operators.processing import process_upload
 from rosterloom.operators.roster import STAGING_COLUMNS, stage_loaded_files
 from rosterloom.plans.store import UploadStore, stamp_done
+from rosterloom.session import materialize
 
 AUDIT_COLUMNS = ["upload_id", "client_code", "file_name", "total_rows", "accepted_rows", "rejected_rows"]
 
@@ -47,13 +48,13 @@ def resume_incomplete_uploads(spark: SparkSession, store: UploadStore) -> DataFr
     audit row. Returns the audit values of the resumed uploads."""
     started = _dt.datetime.now()
     staged = store.staging(spark)
-    todo = incomplete_uploads(staged, store.audit(spark)).checkpoint(eager=True)
+    todo = incomplete_uploads(staged, store.audit(spark)).transform(materialize)
     if todo.limit(1).count() == 0:
         return spark.createDataFrame([], "upload_id bigint, client_code string, file_name string, "
                                          "total_rows bigint, accepted_rows bigint, rejected_rows bigint")
     rows = staged.join(todo, "upload_id", "left_semi")
     audit, errors = process_upload(rows)
-    audit = audit.checkpoint(eager=True)
+    audit = audit.transform(materialize)
     store.append(errors, "errors")
     store.append(stamp_done(audit, started), "audit")
     return audit.select(*AUDIT_COLUMNS)

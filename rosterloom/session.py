@@ -23,7 +23,8 @@ RECOMMENDED_CONF = {
 def build_session(app_name: str = "rosterloom", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the recommended settings; the web UI stays off."""
-    b = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    b = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false") \
+        .config("spark.ui.showConsoleProgress", "false")
     if master:
         b = b.master(master)
     for k, v in RECOMMENDED_CONF.items():
@@ -89,3 +90,16 @@ def ship_rosterloom(spark: SparkSession) -> None:
     import os
 
     ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
+
+
+def materialize(df):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    return a DataFrame reading it back: later steps start from the written
+    rows (lineage is cut, the plan runs only once, and a lost executor costs
+    a re-read rather than a recomputation)."""
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/materialized-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
