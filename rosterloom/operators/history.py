@@ -186,3 +186,59 @@ def upload_gaps(staged: DataFrame) -> DataFrame:
     ).select("client", F.date_format("m", "yyyy-MM").alias("month"))
     inner = all_months.join(span, "client").where((F.col("month") > F.col("lo")) & (F.col("month") < F.col("hi")))
     return inner.select("client", "month").join(months, ["client", "month"], "left_anti")
+
+
+# Fields compared between an incoming roster row and the staged record, with
+# the normalisation that makes formatting differences disappear.
+COMPARED_FIELDS = {
+    "emp_name": lambda c: strip_ws(c),
+    "cnic": lambda c: cnic_key(c),
+    "passport_no": lambda c: F.upper(strip_ws(c)),
+    "dob": lambda c: c.cast("string"),
+    "gender": lambda c: F.upper(strip_ws(c)),
+    "mobile_no": lambda c: F.regexp_replace(c, r"[^0-9]", ""),
+    "email": lambda c: F.lower(strip_ws(c)),
+    "join_date": lambda c: c.cast("string"),
+    "ins_start_date": lambda c: c.cast("string"),
+    "ins_end_date": lambda c: c.cast("string"),
+}
+
+
+def _field_record(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Per ``keys``, the normalised compared fields of the row that is
+    largest by ``order`` (then by the fields, so the choice is stable)."""
+    normalised = rows.select(*keys, *order, *[fn(F.col(f)).alias(f) for f, fn in COMPARED_FIELDS.items()])
+    agg = normalised.groupBy(*keys).agg(F.max(F.struct(*order, *COMPARED_FIELDS)).alias("r"))
+    return agg.select(*keys, *[F.col("r")[f].alias(f) for f in COMPARED_FIELDS])
+
+
+def staging_vs_incoming_changes(incoming: DataFrame, staged: DataFrame) -> DataFrame:
+    """Field-by-field differences between incoming roster rows (staging
+    layout, not yet loaded) and the latest staged record of the same
+    employee of the same client.
+
+    One row per incoming file and employee that is NEW (no staged record of
+    that client), and one per file, employee and field whose normalised
+    value differs from the staged one (CHANGED). Unchanged fields give no
+    row; the output grows with the incoming files, not with staging.
+    Columns: file_name, client, emp_key, change, field, staged_value, incoming_value.
+    """
+    inc = keyed(incoming).withColumnRenamed("src_file", "file_name")
+    inc_rec = _field_record(inc, ["file_name", "client", "emp_key"], ["src_row"])
+    latest = _field_record(keyed(staged), ["client", "emp_key"], ["upload_id", "src_row"])
+    st = latest.select("client", "emp_key", *[F.col(f).alias(f"s_{f}") for f in COMPARED_FIELDS],
+                       F.lit(True).alias("_staged"))
+    j = inc_rec.join(st, ["client", "emp_key"], "left")
+    new = j.where(F.col("_staged").isNull()).select(
+        "file_name", "client", "emp_key", F.lit("NEW").alias("change"), F.lit(None).cast("string").alias("field"),
+        F.lit(None).cast("string").alias("staged_value"), F.lit(None).cast("string").alias("incoming_value"))
+    pairs = F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f"s_{f}").cast("string").alias("staged_value"),
+                 F.col(f).cast("string").alias("incoming_value"))
+        for f in COMPARED_FIELDS
+    ])
+    changed = j.where(F.col("_staged")).select("file_name", "client", "emp_key", F.explode(pairs).alias("p")) \
+        .where(~F.col("p.staged_value").eqNullSafe(F.col("p.incoming_value"))) \
+        .select("file_name", "client", "emp_key", F.lit("CHANGED").alias("change"), "p.field", "p.staged_value",
+                "p.incoming_value")
+    return new.unionByName(changed)

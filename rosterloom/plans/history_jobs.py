@@ -66,3 +66,14 @@ def run_employee_transfers(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_person_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return identity.person_clusters(_staged(spark, folder))
+
+
+def run_staging_vs_incoming_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every loadable roster file against its client's latest staged records."""
+    from rosterloom.operators import roster
+    from rosterloom.sources.tables import SHEET_ROWS
+
+    sr = read_table(spark, folder, SHEET_ROWS)
+    loadable = roster.file_checks(sr).where("status = 'LOADED'").select("file_name")
+    rows = roster.employee_data_rows(sr, roster.employee_sheets(sr)).join(loadable, "file_name", "left_semi")
+    return history.staging_vs_incoming_changes(roster.staged_projection(rows), _staged(spark, folder))
