@@ -6,7 +6,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from rosterloom.session import build_session  # noqa: E402
+
+def build_session(*args, **kwargs):
+    from rosterloom.session import build_session as build
+
+    return build(*args, **kwargs)
 
 
 def data_dir(scale: str) -> str:
