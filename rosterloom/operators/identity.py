@@ -212,7 +212,7 @@ def person_links(staged: DataFrame) -> DataFrame:
     return k.select("node", F.explode(F.filter(idents, lambda x: x.isNotNull())).alias("ident")).distinct()
 
 
-def person_clusters(staged: DataFrame, max_rounds: int = 100) -> DataFrame:
+def person_clusters(staged: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Employees grouped into persons by shared identity number, passport or
     email, transitively (connected components by min-label propagation over
     the employee-identifier graph; lineage is cut every round).
@@ -232,8 +232,15 @@ def person_clusters(staged: DataFrame, max_rounds: int = 100) -> DataFrame:
         ).transform(materialize)
         changed = new_labels.where(F.col("_chg")).limit(1).count()
         labels = new_labels.drop("_chg")
+        # Pointer jumping: a node takes its label's own label, so long chains
+        # of links settle in logarithmically many rounds.
+        hop = labels.select(F.col("node").alias("label"), F.col("label").alias("_next"))
+        labels = labels.join(hop, "label", "left").select(
+            "node", F.least("label", F.coalesce("_next", "label")).alias("label"))
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"person groups did not settle within {max_rounds} rounds")
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return nodes.join(labels, "node").join(sized, "label").select(
         "client", "emp_key", F.col("label").alias("person_id"), "group_size"

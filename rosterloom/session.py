@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # MIN/MAX/COUNT over Parquet answered from file footers (next upload id).
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
