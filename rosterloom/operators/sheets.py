@@ -22,11 +22,13 @@ def sheet_summaries(sheet_rows: DataFrame) -> DataFrame:
     headers); last_row (last row after the header with a non-blank cell, null
     when there is none).
     """
-    g = sheet_rows.groupBy("file_name", "sheet_idx").agg(
-        F.first("sheet_name").alias("sheet_name"),
-        F.first(F.when(F.col("src_row") == 1, F.col("cells")), ignorenulls=True).alias("header_cells"),
+    # The extent is a hash aggregate with a numeric buffer (no sort of the
+    # rows); the header is read from row 1 alone and joined on, one row each.
+    extent = sheet_rows.groupBy("file_name", "sheet_idx", "sheet_name").agg(
         F.max(F.when((F.col("src_row") > 1) & row_has_content(F.col("cells")), F.col("src_row"))).alias("last_row"),
     )
+    header = sheet_rows.where(F.col("src_row") == 1).select("file_name", "sheet_idx", F.col("cells").alias("header_cells"))
+    g = extent.join(header, ["file_name", "sheet_idx"], "left")
     return g.withColumn("header_cells", F.coalesce("header_cells", F.array().cast("array<struct<kind:string,value:string>>"))) \
             .withColumn("names", header_names(F.col("header_cells")))
 
