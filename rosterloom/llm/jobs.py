@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom.llm.decontamination import find_contamination
+from rosterloom.llm.html_text import extract_text
+from rosterloom.llm.lattice_lm import score_documents
+from rosterloom.llm.license_scan import find_licenses
+from rosterloom.llm.license_templates import TEMPLATES
 from rosterloom.llm.packing import pack_documents
 from rosterloom.llm.quality import judge_quality
 from rosterloom.llm.secret_scan import RULES, secret_spans
@@ -75,17 +79,41 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 #: Host, path and verdict of the rules for web pages.
-URL_RULES = [
-    ("org", "/", "allow"),
-    ("example.org", "/es/", "block"),
-    ("example.org", "/en/1", "block"),
-    ("com", "/fr/", "allow"),
-    ("com", "/de/", "block"),
-]
+URL_RULES = """
+    SELECT * FROM VALUES
+        ('org', '/', 'allow'),
+        ('example.org', '/es/', 'block'),
+        ('example.org', '/en/1', 'block'),
+        ('com', '/fr/', 'allow'),
+        ('com', '/de/', 'block')
+    AS rules(host, path, verdict)"""
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), rules) \
+    return judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), spark.sql(URL_RULES)) \
         .select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return read_table(spark, tables_dir, "pages").select("page_id", "url", extract_text("html").alias("text")) \
+        .withColumn("n_chars", F.length("text").cast("long"))
+
+
+def licenses_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices of each document and the best match among them."""
+    templates = spark.range(1).select(F.inline(F.array(
+        *(F.struct(F.lit(name).alias("license"), F.lit(text).alias("template")) for name, text in TEMPLATES))))
+    best = F.array_max(F.transform("licenses", lambda x: F.struct(x["score"], x["license"])))
+    return find_licenses(read_table(spark, tables_dir, "documents"), templates).select(
+        "doc_id", F.size("licenses").cast("long").alias("n_licenses"),
+        F.concat_ws(",", F.transform("licenses", lambda x: x["license"])).alias("licenses"),
+        best["license"].alias("best_license"), best["score"].alias("best_score"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of all documents; a seventh of them, by a checksum of the id, is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_documents(read_table(spark, tables_dir, "documents"), held_out,
+                           os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
