@@ -177,10 +177,22 @@ def _score(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, known: np.nd
             offsets = np.searchsorted(other_text[edge], np.arange(n + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0)[part.start:part.stop], batch.column(1)[part.start:part.stop], pa.array(np.diff(words.bounds).astype(np.int64) + 1),
-                 pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), pa.ListArray.from_arrays(pa.array(offsets), rest)],
+                 pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(float)), pa.array(sums[2].astype(float)), pa.ListArray.from_arrays(pa.array(offsets), rest)],
                 names=["row", "held_out", "n_tokens", "n_known", "base", "score", "rest"])
 
 
+def _frequent_from(words: DataFrame) -> int:
+    """The count from which on there are at most FREQUENT words, by a histogram of counts in steps of an eighth of a power of two."""
+    step = F.floor(8 * F.log2("c"))
+    least, held = 1 << 62, 0
+    for r in sorted(words.where("c > 0").groupBy(step.alias("step")).agg(F.min("c").alias("c"), F.count("c").alias("n")).collect(), reverse=True):
+        held += r["n"]
+        if held > FREQUENT:
+            break
+        least = r["c"]
+    return least
+
+
 def score_documents(documents: DataFrame, held_out: Column, model_file: str, *, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Log probabilities of every document, learnt from those that aren't ``held_out``.
@@ -232,7 +244,7 @@ def score_documents(documents: DataFrame, held_out: Column, model_file: str, *,
         return F.log10((count + 1) / F.lit(float(n + v + 1)))
 
     scored = materialize(words.select("hash", "c", base(F.col("c")).alias("base"), log10_probability("word", "c").alias("score")))
-    top = scored.orderBy(F.desc("c"), "hash").limit(FREQUENT).toArrow().sort_by("hash")
+    top = scored.where(F.col("c") >= _frequent_from(scored)).toArrow().sort_by("hash")
     held = spark.sparkContext.broadcast(tuple(top[c].to_numpy() for c in ("hash", "c", "base", "score")))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
