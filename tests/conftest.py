@@ -13,11 +13,6 @@ def build_session(*args, **kwargs):
     return build(*args, **kwargs)
 
 
-def data_dir(scale: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="rosterloom-tests-")

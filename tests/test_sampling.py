@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from sample_data import data_dir
 from rosterloom.functions.keys import client_of, cnic_key
 from rosterloom.functions.numbering import number_rows
 from rosterloom.operators.uploads import approx_age_quantiles, approx_distinct_cnic_per_client, review_sample_per_upload
