@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterloom.llm.words import NOT_BLANK, blocks, split, utf8, window_hashes
+from rosterloom.llm.words import NOT_BLANK, blocks, mix, split, utf8, window_hashes
 from rosterloom.session import ship_rosterloom
 
 #: Windows that a task looks through for repeats of its own before it deals them out.
@@ -22,20 +22,41 @@ HELD_WINDOWS = 1 << 21
 
 # A row holds windows of many documents: runs[i] windows of document ids[i], whose
 # first words are ``starts``. ``hashes`` is null where they are already known to repeat.
-_DEALT = "bucket int, ids binary, runs binary, starts binary, hashes binary"
+_PACKED = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("ids", "runs", "starts", "hashes"))])
+_PACKED_DDL = "bucket int, ids binary, runs binary, starts binary, hashes binary"
 
 
-def _row(bucket: int, ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray | None) -> dict:
-    edge = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) else np.zeros(0, int)
-    # The steps between neighbouring starts are small, so their high bytes, put side by side, compress to nothing.
-    steps = np.diff(starts.astype(np.int32), prepend=np.int32(0)).astype("<i4").view(np.uint8).reshape(-1, 4).T
-    return {"bucket": bucket, "ids": ids[edge].tobytes(), "runs": np.diff(np.append(edge, len(ids))).astype(np.int32).tobytes(),
-            "starts": steps.tobytes(), "hashes": None if hashes is None else hashes.tobytes()}
+def _planes(values: np.ndarray) -> bytes:
+    """Whole numbers with bytes of one rank side by side: for small ones most are zero and compress to nothing."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _windows_of(ids: bytes, runs: bytes, starts: bytes) -> tuple[np.ndarray, np.ndarray]:
-    steps = np.ascontiguousarray(np.frombuffer(starts, np.uint8).reshape(4, -1).T).view("<i4").ravel()
-    return np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(runs, np.int32)), np.cumsum(steps, dtype=np.int32)
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def _dealt(bucket: np.ndarray, ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray | None) -> Iterator[dict]:
+    """One row for each bucket and its windows, which stay in their order."""
+    order = np.argsort(bucket, kind="stable")
+    for at in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
+        own = ids[at]
+        edge = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        steps = np.diff(starts[at], prepend=0)  # between a document's windows
+        steps[edge] = starts[at][edge]
+        yield {"bucket": int(bucket[at[0]]), "ids": _planes(np.diff(own[edge], prepend=0)),
+               "runs": _planes(np.diff(np.append(edge, len(own)))), "starts": _planes(steps),
+               "hashes": None if hashes is None else hashes[at].tobytes()}
+
+
+def _windows_of(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    runs, sums = _numbers(row["runs"]), np.cumsum(_numbers(row["starts"]))
+    before = np.append(0, sums)[np.cumsum(runs) - runs]
+    return np.repeat(np.cumsum(_numbers(row["ids"])), runs), sums - np.repeat(before, runs)
+
+
+def _share(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Even shares of the hashes' range."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
 
 def _not_first(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -53,22 +74,18 @@ def _not_first(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.nd
 
 
 def _deal(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("ids", "runs", "starts", "hashes"))])
     held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def dealt() -> Iterator[pa.RecordBatch]:
         hashes, ids, starts = (np.concatenate(x) for x in zip(*held))
         later = _not_first(hashes, ids, starts)
-        # What repeats here needs no further look; it goes along to any bucket.
-        anywhere = int(hashes[0] % np.uint64(buckets))
-        yield pa.RecordBatch.from_pylist([_row(anywhere, ids[later], starts[later], None)], schema)
+        # What repeats here needs no further look; it goes along to some bucket.
+        somewhere = np.full(int(later.sum()), _share(hashes[:1], buckets)[0])
+        for row in _dealt(somewhere, ids[later], starts[later], None):
+            yield pa.RecordBatch.from_pylist([row], _PACKED)
         hashes, ids, starts = hashes[~later], ids[~later], starts[~later]
-        bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        for b in np.flatnonzero(np.diff(bounds)):
-            at = order[bounds[b]:bounds[b + 1]]
-            yield pa.RecordBatch.from_pylist([_row(int(b), ids[at], starts[at], hashes[at])], schema)
+        for row in _dealt(_share(hashes, buckets), ids, starts, hashes):
+            yield pa.RecordBatch.from_pylist([row], _PACKED)
 
     n = 0
     for batch in batches:
@@ -89,25 +106,31 @@ def _deal(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Itera
         yield from dealt()
 
 
-def _repeats(rows: pa.Table) -> pa.Table:
-    """The windows of one bucket that aren't the first of their kind, by document."""
+def _repeats(rows: pa.Table, buckets: int) -> pa.Table:
+    """The windows of one bucket that aren't the first of their kind, dealt out anew by document."""
     known, open_ = [], []
-    for r in rows.select(["ids", "runs", "starts", "hashes"]).to_pylist():
-        windows = _windows_of(r["ids"], r["runs"], r["starts"])
-        if r["hashes"] is None:
-            known.append(windows)
+    for row in rows.to_pylist():
+        if row["hashes"] is None:
+            known.append(_windows_of(row))
         else:
-            open_.append((np.frombuffer(r["hashes"], np.uint64), *windows))
+            open_.append((np.frombuffer(row["hashes"], np.uint64), *_windows_of(row)))
     if open_:
         hashes, ids, starts = (np.concatenate(x) for x in zip(*open_))
         later = _not_first(hashes, ids, starts)
         known.append((ids[later], starts[later]))
     ids, starts = (np.concatenate(x) for x in zip(*known))
-    order = np.argsort(ids, kind="stable")
+    order = np.lexsort((starts, ids))
+    ids, starts = ids[order], starts[order]
+    return pa.Table.from_pylist(list(_dealt(_share(mix(ids.view(np.uint64)), buckets), ids, starts, None)), _PACKED)
+
+
+def _by_document(rows: pa.Table) -> pa.Table:
+    ids, starts = (np.concatenate(x) for x in zip(*map(_windows_of, rows.to_pylist())))
+    order = np.lexsort((starts, ids))
     ids, starts = ids[order], starts[order]
-    edge = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[: len(ids)])
+    edge = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
     offsets = pa.array(np.append(edge, len(ids)).astype(np.int32))
-    return pa.table({"key": ids[edge], "starts": pa.ListArray.from_arrays(offsets, pa.array(starts, pa.int32()))})
+    return pa.table({"key": ids[edge], "starts": pa.ListArray.from_arrays(offsets, pa.array(starts.astype(np.int32)))})
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -119,7 +142,7 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
             if not starts:
                 out.append((len(words), [], b" ".join(words)))
                 continue
-            starts = np.unique(np.concatenate([np.asarray(s) for s in starts]))
+            starts = np.asarray(starts)
             new = np.flatnonzero(np.append(True, starts[1:] > starts[:-1] + window))
             spans = list(zip(starts[new].tolist(), (starts[np.append(new[1:] - 1, len(starts) - 1)] + window).tolist()))
             kept, at = [], 0
@@ -152,9 +175,9 @@ def remove_repeats(documents: DataFrame, window: int = 20, *, id_col: str = "doc
                               F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # As many buckets as the input has splits, twice over: they grow with it, so each stays small.
     buckets = 2 * source.rdd.getNumPartitions()
-    dealt = source.select("key", "text").mapInArrow(lambda b: _deal(b, window, buckets), _DEALT)
-    repeats = dealt.groupBy("bucket").applyInArrow(_repeats, "key long, starts array<int>")
-    gone = repeats.groupBy("key").agg(F.collect_list("starts").alias("starts"))
+    dealt = source.select("key", "text").mapInArrow(lambda b: _deal(b, window, buckets), _PACKED_DDL)
+    repeats = dealt.groupBy("bucket").applyInArrow(lambda rows: _repeats(rows, buckets), _PACKED_DDL)
+    gone = repeats.groupBy("bucket").applyInArrow(_by_document, "key long, starts array<int>")
     kind = source.schema["id"].dataType.simpleString()
     return source.join(gone, "key", "left").select("id", "text", "starts").mapInArrow(
         lambda b: _cut(b, window), f"id {kind}, n_words long, removed array<struct<start:int,end:int>>, text string",
