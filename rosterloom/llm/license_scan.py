@@ -39,8 +39,10 @@ def find_licenses(documents: DataFrame, templates: DataFrame, least: float = 0.8
     fits = reduce(or_, (F.col("n").between(m / reach - 1e-9, m * reach + 1e-9) for m in sizes), F.lit(False))
     lines = F.split(text_col, "\n")
     paragraphs = F.filter(F.split(text_col, r"\n[ \t\r]*\n"), lambda p: F.contains(p, F.lit("\n")))
-    passages = documents.select(F.col(id_col).alias("id"), F.posexplode(F.concat(lines, paragraphs)).alias("at", "passage")) \
-        .select("id", "at", bigrams("passage").alias("grams")).withColumn("n", F.size("grams")).where(fits)
+    # Exploding the finished bigrams keeps Spark from computing them again for every size compared.
+    passages = documents.select(
+        F.col(id_col).alias("id"), F.posexplode(F.transform(F.concat(lines, paragraphs), bigrams)).alias("at", "grams")) \
+        .withColumn("n", F.size("grams")).where(fits)
     shared = passages.select("id", "at", "n", F.explode("grams").alias("gram")) \
         .join(known.select("license", "template", "m", F.explode("grams").alias("gram")), "gram") \
         .groupBy("id", "at", "n", "license", "template", "m").count()
