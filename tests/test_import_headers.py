@@ -1,0 +1,18 @@
+"""Imports with headers that collide or hold a backtick; the rows are made up for the test."""
+
+from rosterloom.plans.imports import import_workbooks
+
+
+def test_colliding_and_quoted_headers(spark, scratch_dir):
+    def sheet(file, *rows):
+        return [(f"import/C/2024-01/{file}.xlsx", "C", 0, "S", i + 1, [("text", v) for v in r]) for i, r in enumerate(rows)]
+
+    rows = spark.createDataFrame(
+        sheet("a", ["Amount", "AMOUNT "], ["1", "2"]) + sheet("b", ["Na`me"], ["x"]) + sheet("c", ["Na`me"], ["y"]),
+        "file_name string, inbox string, sheet_idx int, sheet_name string, src_row long, cells array<struct<kind:string,value:string>>")
+    for loads in (1, 2):  # a second run appends to the tables of the first
+        report = {r["file_name"][-6]: (r["status"], r["rows_loaded"]) for r in import_workbooks(spark, rows, scratch_dir).collect()}
+        assert report == {"a": ("REJECTED", 0), "b": ("LOADED", 1), "c": ("LOADED", 1)}
+        table = spark.read.parquet(f"{scratch_dir}/*")
+        column = next(c for c in table.columns if "`" in c)
+        assert sorted(r[column] for r in table.collect()) == sorted(["x", "y"] * loads)
