@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 def bigrams(text: Column | str) -> Column:
     """The distinct word bigrams of a text: letters and digits, lower-cased, with dots inside numbers."""
-    words = F.filter(F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}.]+|\.(?!\p{N})", " ")), " +"), lambda w: w != "")
-    return F.array_distinct(F.zip_with(
-        F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
-        lambda a, b: F.concat_ws(" ", a, b)))
+    spaced = F.trim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}.]+|\.(?!\p{N})", " ")))
+    # Bound once as a lambda's argument: an expression that is named twice is computed twice.
+    pairs = F.transform(F.array(F.split(spaced, " +")), lambda w: F.zip_with(
+        F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws(" ", a, b)))
+    return F.array_distinct(F.filter(pairs[0], lambda g: F.contains(g, F.lit(" "))))
 
 
 def find_licenses(documents: DataFrame, templates: DataFrame, least: float = 0.8, *, id_col: str = "doc_id",
