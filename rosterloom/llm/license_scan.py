@@ -9,13 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bigrams(text: Column | str) -> Column:
-    """The distinct word bigrams of a text: letters and digits, lower-cased, with dots inside numbers."""
-    spaced = F.trim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}.]+|\.(?!\p{N})", " ")))
+def words(text: Column | str) -> Column:
+    """A text's words, lower-cased: letters and digits, with dots inside numbers."""
+    return F.array_remove(F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}.]+|\.(?!\p{N})", " ")), " "), "")
+
+
+def bigrams(of: Column) -> Column:
+    """The distinct pairs of neighbours in an array of words."""
     # Bound once as a lambda's argument: an expression that is named twice is computed twice.
-    pairs = F.transform(F.array(F.split(spaced, " +")), lambda w: F.zip_with(
-        F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws(" ", a, b)))
-    return F.array_distinct(F.filter(pairs[0], lambda g: F.contains(g, F.lit(" "))))
+    pairs = F.transform(F.array(of), lambda w: F.zip_with(
+        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws(" ", a, b)))
+    return F.array_distinct(pairs[0])
 
 
 def find_licenses(documents: DataFrame, templates: DataFrame, least: float = 0.8, *, id_col: str = "doc_id",
@@ -26,23 +30,36 @@ def find_licenses(documents: DataFrame, templates: DataFrame, least: float = 0.8
     template by the Dice coefficient of their distinct word bigrams. ``templates`` holds
     ``license`` and ``template``, one paragraph each. A passage of n bigrams can
     only reach ``least`` with a template of n * least / (2 - least) to
-    n * (2 - least) / least, so passages of other sizes are left out first.
+    n * (2 - least) / least, so passages of other sizes are left out first. For the
+    same reason it shares at least m * least / (2 - least) of a template's m
+    bigrams, hence one of any m + 1 less that number. The longest so many are taken
+    from each template, and of each its longer word: a passage without any of these
+    words is never cut into bigrams, nor is one whose distinct words alone make it
+    too large. ``templates`` is small; the words become part of the plan.
 
     Columns: ``id_col`` and ``licenses``, an array of ``(license, score)`` with each
     licence's best score, sorted by licence. One row per input row; rows of one
     id share what is found in any of them. A text that is null, empty or of one
     word has none.
     """
-    known = templates.select("license", F.monotonically_increasing_id().alias("template"), bigrams("template").alias("grams")) \
+    known = templates.select("license", F.monotonically_increasing_id().alias("template"), bigrams(words("template")).alias("grams")) \
         .withColumn("m", F.size("grams"))
+    by_length = F.sort_array(F.transform("grams", lambda g: F.struct(F.length(g).alias("length"), g.alias("gram"))), asc=False)
+    enough = F.col("m") + 1 - F.ceil(F.col("m") * least / (2 - least) - 1e-9)
+    longer = F.transform(F.slice(by_length, 1, enough.cast("int")), lambda g: F.array_max(
+        F.transform(F.split(g["gram"], " "), lambda w: F.struct(F.length(w), w.alias("word"))))["word"])
+    telling = [r[0] for r in known.select(F.explode(longer)).distinct().collect()]
     reach = (2 - least) / least
     sizes = sorted(r[0] for r in known.select("m").distinct().collect())
     fits = reduce(or_, (F.col("n").between(m / reach - 1e-9, m * reach + 1e-9) for m in sizes), F.lit(False))
     lines = F.split(text_col, "\n")
     paragraphs = F.filter(F.split(text_col, r"\n[ \t\r]*\n"), lambda p: F.contains(p, F.lit("\n")))
+    likely = F.filter(F.transform(F.concat(lines, paragraphs), words),
+                      lambda w: F.arrays_overlap(w, F.array(*map(F.lit, telling)).cast("array<string>"))
+                      & (F.size(F.array_distinct(w)) <= max(sizes, default=0) * reach + 1))
     # Exploding the finished bigrams keeps Spark from computing them again for every size compared.
     passages = documents.select(
-        F.col(id_col).alias("id"), F.posexplode(F.transform(F.concat(lines, paragraphs), bigrams)).alias("at", "grams")) \
+        F.col(id_col).alias("id"), F.posexplode(F.transform(likely, bigrams)).alias("at", "grams")) \
         .withColumn("n", F.size("grams")).where(fits)
     shared = passages.select("id", "at", "n", F.explode("grams").alias("gram")) \
         .join(known.select("license", "template", "m", F.explode("grams").alias("gram")), "gram") \
