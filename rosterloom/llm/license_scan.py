@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
+from math import ceil
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 def words(text: Column | str) -> Column:
     """A text's words, lower-cased: letters and digits, with dots inside numbers."""
-    return F.array_remove(F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}.]+|\.(?!\p{N})", " ")), " "), "")
+    return F.array_remove(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\p{N})", " "), " "), "")
 
 
 def bigrams(of: Column) -> Column:
@@ -22,6 +24,26 @@ def bigrams(of: Column) -> Column:
     return F.array_distinct(pairs[0])
 
 
+def telling_words(templates: list[list[str]], least: float) -> list[str]:
+    """A few words, one of which stands in every passage that is ``least`` like a template.
+
+    Such a passage shares so many of the template's bigrams that it can't avoid
+    all those that the chosen words stand in. Long words in many bigrams are taken first.
+    """
+    open_ = [(set(grams), ceil(len(grams) * least / (2 - least) - 1e-9)) for grams in templates if grams]
+    chosen = []
+    while open_:
+        worth = Counter()
+        for grams, _ in open_:
+            for gram in grams:
+                worth.update({word: len(word) ** 3 for word in gram.split(" ")})  # short words are common in any text
+        word = max(worth, key=lambda w: (worth[w], w))
+        chosen.append(word)
+        open_ = [({g for g in grams if word not in g.split(" ")}, shared) for grams, shared in open_]
+        open_ = [(grams, shared) for grams, shared in open_ if len(grams) >= shared]
+    return chosen
+
+
 def find_licenses(documents: DataFrame, templates: DataFrame, least: float = 0.8, *, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Licence notices in each document.
@@ -32,10 +54,10 @@ def find_licenses(documents: DataFrame, templates: DataFrame, least: float = 0.8
     only reach ``least`` with a template of n * least / (2 - least) to
     n * (2 - least) / least, so passages of other sizes are left out first. For the
     same reason it shares at least m * least / (2 - least) of a template's m
-    bigrams, hence one of any m + 1 less that number. The longest so many are taken
-    from each template, and of each its longer word: a passage without any of these
-    words is never cut into bigrams, nor is one whose distinct words alone make it
-    too large. ``templates`` is small; the words become part of the plan.
+    bigrams, hence one of the ``telling_words``: a passage whose letters nowhere
+    spell one of these is never cut into words, and one without any of them,
+    or whose distinct words alone make it too large, never into bigrams.
+    ``templates`` is small; the words become part of the plan.
 
     Columns: ``id_col`` and ``licenses``, an array of ``(license, score)`` with each
     licence's best score, sorted by licence. One row per input row; rows of one
@@ -44,22 +66,22 @@ def find_licenses(documents: DataFrame, templates: DataFrame, least: float = 0.8
     """
     known = templates.select("license", F.monotonically_increasing_id().alias("template"), bigrams(words("template")).alias("grams")) \
         .withColumn("m", F.size("grams"))
-    by_length = F.sort_array(F.transform("grams", lambda g: F.struct(F.length(g).alias("length"), g.alias("gram"))), asc=False)
-    enough = F.col("m") + 1 - F.ceil(F.col("m") * least / (2 - least) - 1e-9)
-    longer = F.transform(F.slice(by_length, 1, enough.cast("int")), lambda g: F.array_max(
-        F.transform(F.split(g["gram"], " "), lambda w: F.struct(F.length(w), w.alias("word"))))["word"])
-    telling = [r[0] for r in known.select(F.explode(longer)).distinct().collect()]
+    telling = telling_words([r[0] for r in known.select("grams").collect()], least)
     reach = (2 - least) / least
     sizes = sorted(r[0] for r in known.select("m").distinct().collect())
     fits = reduce(or_, (F.col("n").between(m / reach - 1e-9, m * reach + 1e-9) for m in sizes), F.lit(False))
-    lines = F.split(text_col, "\n")
-    paragraphs = F.filter(F.split(text_col, r"\n[ \t\r]*\n"), lambda p: F.contains(p, F.lit("\n")))
-    likely = F.filter(F.transform(F.concat(lines, paragraphs), words),
+
+    def spells_one(text: Column) -> Column:
+        return reduce(or_, (F.contains(text, F.lit(word)) for word in telling), F.lit(False))
+
+    lines = F.split("text", "\n")
+    paragraphs = F.filter(F.split("text", r"\n[ \t\r]*\n"), lambda p: F.contains(p, F.lit("\n")))
+    likely = F.filter(F.transform(F.filter(F.concat(lines, paragraphs), spells_one), words),
                       lambda w: F.arrays_overlap(w, F.array(*map(F.lit, telling)).cast("array<string>"))
                       & (F.size(F.array_distinct(w)) <= max(sizes, default=0) * reach + 1))
     # Exploding the finished bigrams keeps Spark from computing them again for every size compared.
-    passages = documents.select(
-        F.col(id_col).alias("id"), F.posexplode(F.transform(likely, bigrams)).alias("at", "grams")) \
+    passages = documents.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text")).select(
+        "id", F.posexplode(F.transform(likely, bigrams)).alias("at", "grams")) \
         .withColumn("n", F.size("grams")).where(fits)
     shared = passages.select("id", "at", "n", F.explode("grams").alias("gram")) \
         .join(known.select("license", "template", "m", F.explode("grams").alias("gram")), "gram") \
