@@ -20,11 +20,13 @@ from rosterloom.session import ship_rosterloom
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret. ``pattern`` ends in a group that repeats one class of
-    characters; matches in which that group has fewer than ``least`` are dropped."""
+    characters; matches in which that group has fewer than ``least`` are dropped.
+    ``rest`` matches what belongs to the secret after that, on further lines too."""
 
     kind: str
     pattern: bytes
     least: int
+    rest: bytes = b""
 
     def long_enough(self) -> bytes:
         """The pattern with its minimum built in."""
@@ -33,11 +35,21 @@ class Rule:
         return b"{%d,})".join(self.pattern.rsplit(b"+)", 1)) % self.least
 
 
+#: What stands between the lines of a key: line ends, plain or escaped, and the marks of quotes, comments and omissions.
+_GAP = rb"""(?:\\+[nrt]?|[\s"'`>#*|,;+/.\xE2\x80\xA6])*+"""
+_KEY_HEADERS = rb"(?:" + _GAP + rb"""[A-Z][A-Za-z]*-[A-Za-z-]+:\x20?[^\s\\"']++)*+"""
+#: The rest of a key: all lines through its END line or, without one, what is base64 beyond doubt. Words of a
+#: sentence are neither: they share their line and have no digits or capitals inside.
+_KEY_BODY = _KEY_HEADERS + rb"(?:" + _GAP + rb"(?:[A-Za-z0-9+/=]{24,}+|[A-Za-z0-9+/=]++(?=[\x20\t\r\"',;+]*+(?:\n|\\+[nr]))))*+" \
+    rb"(?:" + _GAP + rb"[A-Za-z0-9+/=]++)?+" + _GAP + rb"-+END [A-Z ]*PRIVATE KEY-+" \
+    rb"|" + _KEY_HEADERS + _GAP + rb"[A-Za-z0-9+/=]{24,}+" \
+    rb"(?:" + _GAP + rb"(?:[A-Za-z0-9+/=]{24,}+|(?=[A-Za-z]*[0-9+/=]|[A-Za-z][a-z]*[A-Z])[A-Za-z0-9+/=]++))*+"
+
 RULES = (
     Rule("assign", rb"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 8),
     Rule("access", rb"AKIA([A-Z0-9]+)", 12),
     Rule("hex", rb"([0-9a-f]+)", 32),
-    Rule("key_block", rb"-----BEGIN [A-Z ]*PRIVATE KEY(-+)", 5),
+    Rule("key_block", rb"-----BEGIN [A-Z ]*PRIVATE KEY(-+)", 5, _KEY_BODY),
     Rule("github", rb"gh[opsu]_([A-Za-z0-9]+)", 1),
 )
 
@@ -52,9 +64,11 @@ def find_spans(texts: list[bytes], rules: tuple[Rule, ...], automaton: Automaton
 
     The automaton marks in one pass the bytes at which some rule matches. Only
     the stretches around those bytes, which no match can leave, are given to the
-    rule's own regex, which sets the leftmost matches' exact ends.
+    rule's own regex, which sets the leftmost matches' exact ends. A rule's
+    ``rest`` may lead on from there, up to the end of the text.
     """
     regexes = [re.compile(r.pattern) for r in rules]
+    rests = [re.compile(r.rest) for r in rules]
     for part in blocks(texts, 4 * BLOCK_BYTES):
         data = b"\n" + b"\n".join(texts[part]) + b"\n"
         raw = np.frombuffer(data, np.uint8)
@@ -68,7 +82,8 @@ def find_spans(texts: list[bytes], rules: tuple[Rule, ...], automaton: Automaton
                 for m in regex.finditer(data, int(cuts[k - 1]) + 1, int(cuts[k])):
                     if m.end(m.lastindex) - m.start(m.lastindex) >= rule.least:
                         text = int(np.searchsorted(begins, m.start(), side="right")) - 1
-                        found.setdefault(text, []).append((m.start(), m.end(), number))
+                        rest = rests[number].match(data, m.end(), int(begins[text + 1]) - 1) if rule.rest else None
+                        found.setdefault(text, []).append((m.start(), rest.end() if rest else m.end(), number))
         for i in range(part.stop - part.start):
             if i not in found:
                 yield []
