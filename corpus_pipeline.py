@@ -27,16 +27,28 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     return verdicts.where("kept").select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row in ``_row``, written so that every read finds the same numbers.
+
+    Ids can't tell rows apart: they may be null or repeated.
+    """
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one document of every group of near copies: the one with the smallest id, null ids last."""
+    keyed = with_row_key(docs)
+    # Ordered by id; the row's number decides between rows of one id.
+    ranked = keyed.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("rank"), "text")
+    first = near_duplicate_groups(ranked, id_col="rank").where("rank._row = component_id._row").select("rank._row")
+    return keyed.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that repeat ten or more words in a row of a benchmark item."""
-    found = find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    keyed = with_row_key(docs)
+    found = find_contamination(keyed, read_table(spark, tables_dir, "benchmark"), id_col="_row")
+    return keyed.join(found.where("n_hit > 0").select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
