@@ -21,18 +21,20 @@ from rosterloom.session import ship_rosterloom
 class Rule:
     """A kind of secret. ``pattern`` ends in a group that repeats one class of
     characters; matches in which that group has fewer than ``least`` are dropped.
-    ``rest`` matches what belongs to the secret after that, on further lines too."""
+    ``rest`` matches what belongs to the secret after that, on further lines too.
+    ``marked_from`` is a smaller minimum for the automaton, which long ones make large."""
 
     kind: str
     pattern: bytes
     least: int
     rest: bytes = b""
+    marked_from: int | None = None
 
     def long_enough(self) -> bytes:
-        """The pattern with its minimum built in."""
+        """The pattern with the automaton's minimum built in."""
         if not self.pattern.endswith((b"+)", b"+))")):
             raise ValueError(f"the rule {self.kind} must end in a repeated group")
-        return b"{%d,})".join(self.pattern.rsplit(b"+)", 1)) % self.least
+        return b"{%d,})".join(self.pattern.rsplit(b"+)", 1)) % (self.marked_from or self.least)
 
 
 #: What stands between the lines of a key: line ends, plain or escaped, and the marks of quotes, comments and omissions.
@@ -50,7 +52,7 @@ RULES = (
     Rule("access", rb"AKIA([A-Z0-9]+)", 12),
     Rule("hex", rb"([0-9a-f]+)", 32),
     Rule("key_block", rb"-----BEGIN [A-Z ]*PRIVATE KEY(-+)", 5, _KEY_BODY),
-    Rule("github", rb"gh[opsu]_([A-Za-z0-9]+)", 1),
+    Rule("github", rb"gh[opsu]_([A-Za-z0-9]+)", 36, marked_from=1),
 )
 
 
