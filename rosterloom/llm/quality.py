@@ -54,16 +54,19 @@ def ngrams(texts: list[bytes], chosen: np.ndarray | None = None) -> tuple[np.nda
     """The texts' hashed features as (text, bucket, value), in the order of texts.
 
     A value is the square root of the bucket's share of the text's words or
-    character runs. ``chosen``, a truth value per bucket, leaves out the rest.
+    character runs. Zero bytes end each text, so no run reaches into the next.
+    ``chosen``, a truth value per bucket, leaves out the rest.
     """
     folded = [t.lower() for t in texts]
     words = split(folded, ALPHANUMERIC)
-    raw = np.frombuffer(b"".join(folded) + b"\0" * CHARS, np.uint8).astype(np.uint64)
+    raw = np.frombuffer(b"".join(t + b"\0" * (CHARS - 1) for t in folded) + b"\0" * CHARS, np.uint8).astype(np.uint64)
     grams = np.zeros(len(raw) - CHARS, np.uint64)
     for i in range(CHARS):
         grams = grams * np.uint64(0x9E3779B97F4A7C15) + raw[i:len(raw) - CHARS + i]
+    lengths = np.array([len(t) for t in folded], np.int64)
+    in_text = np.repeat(np.tile([True, False], len(folded)), np.column_stack([lengths, np.full(len(folded), CHARS - 1)]).ravel())
     found = []
-    for kind, (hashes, sizes) in enumerate(((words.hashes(), np.diff(words.bounds)), (mix(grams), np.array([len(t) for t in texts])))):
+    for kind, (hashes, sizes) in enumerate(((words.hashes(), np.diff(words.bounds)), (mix(grams[in_text]), lengths))):
         bucket = (hashes >> np.uint64(64 - BITS)).astype(np.int64) + (kind << BITS)
         text = np.repeat(np.arange(len(texts)), sizes)
         if chosen is not None:
