@@ -1,14 +1,18 @@
 """Extract the main text of web pages.
 
 The standard library's parser streams a page's events. Text is cut into lines
-at block elements, each line gets the ratio of its text to its tags, the ratios
-are smoothed by a Gaussian, and lines above the page's threshold form the
-content.
+at block elements, each line gets the ratio of its text to its tags, and the
+ratios are smoothed by a Gaussian. Lines above the page's threshold tell where the
+content is: the articles that hold them or, on a page that marks none, the
+lines themselves.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Container
+from enum import IntEnum
 from html.parser import HTMLParser
 
 import numpy as np
@@ -23,12 +27,14 @@ LEFT_OUT = frozenset("""
     aside button datalist dialog footer form head header iframe input label legend menu nav noscript object
     script select style svg template textarea title video audio canvas
 """.split())
-#: Words in the class, id or role of elements that hold something else than the article.
+#: Classes, ids and roles of elements that hold something else than the article.
 OTHER_NAMES = frozenset("""
     ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies disqus disclaimer footer header menu nav navbar navigation newsletter notice pagination
     popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget
 """.split())
+#: Words that such names are joined with and that only say where or how it is held, as in site-footer or comment-list.
+AROUND = frozenset("area bar box buttons container links list section site wrapper".split())
 #: Elements that don't end the line of text they stand in.
 INLINE = frozenset("""
     a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small
@@ -38,6 +44,24 @@ INLINE = frozenset("""
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold a whole article; one is taken or left as a whole.
 WHOLE = frozenset(["article", "main"])
+#: Elements that an article can't lie in: one that seems to was never closed.
+NO_ARTICLE = frozenset(["nav", "head", "header", "title"])
+
+#: What an element's start closes if it is still open, and the elements that keep it from doing so.
+_CELLS = frozenset(["table", "td", "th", "caption"])
+_CLOSES = {tag: (frozenset(["p"]), _CELLS | {"button", "object"}) for tag in """
+    address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
+    header hgroup hr main menu nav ol p pre search section summary table ul
+""".split()} | {
+    "li": (frozenset(["li"]), _CELLS | {"ul", "ol", "menu"}),
+    "dt": (frozenset(["dt", "dd"]), _CELLS | {"dl"}),
+    "dd": (frozenset(["dt", "dd"]), _CELLS | {"dl"}),
+    "td": (frozenset(["td", "th"]), frozenset(["table"])),
+    "th": (frozenset(["td", "th"]), frozenset(["table"])),
+    "tr": (frozenset(["tr"]), frozenset(["table"])),
+    "body": (frozenset(["head"]), frozenset()),
+}
+_TABLE = frozenset("table caption colgroup thead tbody tfoot tr td th".split())
 
 #: Lines on either side that smooth a line's ratio, as the Gaussian's deviation.
 SIGMA = 1.0
@@ -45,60 +69,103 @@ _KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SIGMA) ** 2)
 _BLANKS = re.compile(r"\s+")
 
 
+class _In(IntEnum):
+    """What an open element is part of."""
+
+    PAGE = 0
+    ARTICLE = 1
+    DOUBTFUL = 2  # an article that is named like something else, or lies in an element that is
+    NAMED = 3  # left out for its name, but for articles inside
+    OUT = 4
+
+
+def _named_otherwise(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a class, id or role says that the element isn't part of the article."""
+    for key, value in attrs:
+        if key in ("class", "id", "role") and value:
+            for name in value.lower().split():
+                parts = set(re.split("[_-]+", name)) - AROUND
+                if parts and parts <= OTHER_NAMES:
+                    return True
+    return False
+
+
 class _Lines(HTMLParser):
     """Collects lines of text with their tags and the article they belong to."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []  # text, tags, article or 0
+        self.lines: list[tuple[str, int, int, _In]] = []  # text, tags, article or 0, what it is part of
         self.text: list[str] = []
         self.tags = 0
-        self.skipped: str | None = None  # the element being left out, and how many of its name are open
-        self.open = 0
-        self.inside: list[int] = []
+        self.path: list[tuple[str, _In, int]] = [("", _In.PAGE, 0)]  # open elements: name, what of, outermost article or 0
+        self.open: Counter[str] = Counter()
         self.articles = 0
 
     def end_line(self) -> None:
         text = _BLANKS.sub(" ", "".join(self.text)).strip()
         if text:
-            self.lines.append((text, self.tags, self.inside[0] if self.inside else 0))
+            _, part, article = self.path[-1]
+            self.lines.append((text, self.tags, article, part))
         self.text, self.tags = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[\s_-]+", v.lower())} if attrs else ()
-        other = tag in LEFT_OUT or tag not in ("html", "body") and not OTHER_NAMES.isdisjoint(names)
-        if self.skipped:
-            # An article can't lie in a menu or a head: that one was never closed.
-            if other or tag not in WHOLE or self.skipped not in ("nav", "head", "header", "title"):
-                self.open += tag == self.skipped
+    def close_element(self, names: Container[str], stops: Container[str]) -> None:
+        """Close the innermost open element of these names with all inside it, unless one of ``stops`` lies between."""
+        for at in range(len(self.path) - 1, 0, -1):
+            if self.path[at][0] in names:
+                self.cut_path(at)
+                return
+            if self.path[at][0] in stops:
                 return
-            self.skipped = None
-        if tag == "br":
-            self.text.append(" ")
-        elif tag not in INLINE:
+
+    def cut_path(self, at: int) -> None:
+        if self.path[-1][1] < _In.NAMED and self.path[at - 1][1:] != self.path[-1][1:]:
             self.end_line()
-        if other:
-            if tag not in VOID:
-                self.skipped, self.open = tag, 1
-            return
-        self.tags += 1
-        if tag in WHOLE:
-            self.articles += 1
-            self.inside.append(self.articles)
+        self.open.subtract(name for name, _, _ in self.path[at:])
+        del self.path[at:]
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in _CLOSES:
+            names, stops = _CLOSES[tag]
+            if any(self.open[n] for n in names):
+                self.close_element(names, stops)
+        if tag in WHOLE and self.path[-1][1] == _In.OUT:
+            root = next(at for at in range(len(self.path)) if self.path[at][1] == _In.OUT)
+            if self.path[root][0] in NO_ARTICLE:
+                self.cut_path(root)
+        _, part, article = self.path[-1]
+        if part < _In.NAMED:
+            if tag == "br":
+                self.text.append(" ")
+            elif tag not in INLINE:
+                self.end_line()
+        if part == _In.OUT or tag in LEFT_OUT:
+            part = _In.OUT
+        elif tag == "main":
+            part = _In.PAGE if part == _In.NAMED else part
+        elif tag not in ("html", "body"):
+            named = bool(attrs) and _named_otherwise(attrs)
+            if tag == "article":
+                part = _In.DOUBTFUL if named or part in (_In.NAMED, _In.DOUBTFUL) else _In.ARTICLE
+            elif named:
+                part = _In.NAMED
+        if part < _In.NAMED:
+            self.tags += 1
+            if tag in WHOLE:
+                self.articles += 1
+                article = article or self.articles
+        if tag not in VOID:
+            self.path.append((tag, part, article))
+            self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            self.open -= tag == self.skipped
-            if not self.open or tag == "head":
-                self.skipped = None
-            return
-        if tag not in INLINE:
+        if self.path[-1][1] < _In.NAMED and tag not in INLINE:
             self.end_line()
-        if tag in WHOLE and self.inside:
-            self.inside.pop()
+        if self.open[tag] and tag not in ("html", "body"):
+            self.close_element((tag,), () if tag in _TABLE else _CELLS)
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
+        if self.path[-1][1] < _In.NAMED:
             self.text.append(data)
 
 
@@ -110,13 +177,15 @@ def main_text(html: str) -> str:
     parser.end_line()
     if not parser.lines:
         return ""
-    texts, tags, articles = zip(*parser.lines)
+    # Comments and teasers may be articles too, but on a page of nothing else they are what it is about.
+    sure = any(part == _In.ARTICLE for *_, part in parser.lines)
+    texts, tags, articles = zip(*(line[:3] for line in parser.lines if not (sure and line[3] == _In.DOUBTFUL)))
     ratios = np.array([len(t) for t in texts]) / np.maximum(tags, 1)
     smooth = np.convolve(ratios, _KERNEL)[3:-3] / np.convolve(np.ones(len(ratios)), _KERNEL)[3:-3]
-    high = smooth >= min(smooth.std(), smooth.max())
-    chosen = {a for a, h in zip(articles, high) if a and h}
+    high = np.flatnonzero(smooth >= min(smooth.std(), smooth.max()))
+    chosen = {articles[i] for i in high} - {0}
     # Where the page marks its article, lines outside it are none of it.
-    return "\n\n".join(t for t, a, h in zip(texts, articles, high) if (a in chosen if chosen else h))
+    return "\n\n".join(t for t, a in zip(texts, articles) if a in chosen) if chosen else "\n\n".join(texts[i] for i in high)
 
 
 def extract_text(html: Column | str) -> Column:
