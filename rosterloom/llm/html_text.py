@@ -3,8 +3,8 @@
 The standard library's parser streams a page's events. Text is cut into lines
 at block elements, each line gets the ratio of its text to its tags, and the
 ratios are smoothed by a Gaussian. Lines above the page's threshold tell where the
-content is: the articles that hold them or, on a page that marks none, the
-lines themselves.
+content is: the articles that hold them or, on a page that marks none, all from
+the first to the last of them.
 """
 
 from __future__ import annotations
@@ -185,7 +185,7 @@ def main_text(html: str) -> str:
     high = np.flatnonzero(smooth >= min(smooth.std(), smooth.max()))
     chosen = {articles[i] for i in high} - {0}
     # Where the page marks its article, lines outside it are none of it.
-    return "\n\n".join(t for t, a in zip(texts, articles) if a in chosen) if chosen else "\n\n".join(texts[i] for i in high)
+    return "\n\n".join(t for t, a in zip(texts, articles) if a in chosen) if chosen else "\n\n".join(texts[high[0]:high[-1] + 1])
 
 
 def extract_text(html: Column | str) -> Column:
