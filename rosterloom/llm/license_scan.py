@@ -16,12 +16,16 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\p{N})", " "), " "), "")
 
 
+def neighbours(of: Column) -> Column:
+    """All pairs of neighbours in an array of words, in order."""
+    # Bound once as a lambda's argument: an expression that is named twice is computed twice.
+    return F.transform(F.array(of), lambda w: F.zip_with(
+        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws(" ", a, b)))[0]
+
+
 def bigrams(of: Column) -> Column:
     """The distinct pairs of neighbours in an array of words."""
-    # Bound once as a lambda's argument: an expression that is named twice is computed twice.
-    pairs = F.transform(F.array(of), lambda w: F.zip_with(
-        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws(" ", a, b)))
-    return F.array_distinct(pairs[0])
+    return F.array_distinct(neighbours(of))
 
 
 def telling_words(templates: list[list[str]], least: float) -> list[str]:
@@ -44,11 +48,47 @@ def telling_words(templates: list[list[str]], least: float) -> list[str]:
     return chosen
 
 
+def notices_inside(texts: DataFrame, templates: DataFrame, telling: list[str], least: float) -> DataFrame:
+    """Notices anywhere in a text, whatever stands around them: ``id``, ``license`` and ``score``.
+
+    ``texts`` holds ``id`` and ``text``, lower-cased; ``templates`` holds ``license``, the distinct bigrams
+    ``grams`` and all of them in order, ``ordered``. A passage begins at a bigram of the template and is at least as
+    long as the template, so that the beginning of another licence's notice isn't taken for a
+    whole one; a shorter passage must end like the template or with the text.
+    """
+    rows = templates.select("grams", "ordered").collect()
+    known = sorted({g for r in rows for g in r["grams"]})
+    if not known:
+        return texts.select("id", F.lit("").alias("license"), F.lit(0.0).alias("score")).limit(0)
+    reach = (2 - least) / least
+    longest = int(max(len(r["ordered"]) for r in rows) * reach + 1e-9)
+    marks = [g for g in known if not set(telling).isdisjoint(g.split(" "))]
+    # Exploding an array of one keeps Spark from cutting the text into words again for every bigram.
+    pairs = texts.select("id", F.explode(F.array(neighbours(words("text")))).alias("pairs"))
+    hits = pairs.select("id", "pairs", F.explode(F.array(F.filter(
+        F.transform("pairs", lambda g, i: F.struct(i.alias("at"), g.alias("gram"))), lambda h: h["gram"].isin(known)))).alias("hits")) \
+        .select("id", "pairs", "hits", F.explode(F.array(F.filter("hits", lambda h: h["gram"].isin(marks)))).alias("told")) \
+        .where(F.size("told") > 0)
+    begins = F.filter("hits", lambda h: F.exists("told", lambda t: t["at"].between(h["at"], h["at"] + longest - 1)))
+    passages = hits.select("id", F.explode(F.transform(begins, lambda h: F.struct(
+        h["gram"].alias("gram"), F.slice("pairs", h["at"] + 1, longest).alias("passage")))).alias("p")).select("id", "p.*")
+    size = F.size("ordered")
+    near = passages.join(F.broadcast(templates.select("license", "grams", "ordered", F.explode("grams").alias("gram"))), "gram") \
+        .select("id", "license", "grams", "ordered", F.slice("passage", 1, F.floor(size * reach + 1e-9).cast("int")).alias("passage")) \
+        .where(F.size(F.array_intersect("passage", "grams")) >= F.size("grams") * least / (2 - least) - 1e-9)
+    ends = F.filter(F.sequence(F.lit(1), F.size("passage")), lambda n: (n >= F.least(size, F.size("passage")))
+                    | (F.element_at("passage", n) == F.element_at("ordered", -1)))
+    score = F.array_max(F.transform(F.transform(ends, lambda n: F.array_distinct(F.slice("passage", 1, n))), lambda p:
+                                    2 * F.size(F.array_intersect(p, "grams")) / (F.size(p) + F.size("grams"))))
+    return near.select("id", "license", score.alias("score")).where(F.col("score") >= least)
+
+
 def find_licenses(documents: DataFrame, templates: DataFrame, least: float = 0.8, *, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Licence notices in each document.
 
-    Each line, and each paragraph of several lines, is compared with every
+    Each line, each paragraph of several lines and, for notices inside sentences
+    or comments, each passage about as long as a template (see ``notices_inside``) is compared with every
     template by the Dice coefficient of their distinct word bigrams. ``templates`` holds
     ``license`` and ``template``, one paragraph each. A passage of n bigrams can
     only reach ``least`` with a template of n * least / (2 - least) to
@@ -64,8 +104,8 @@ def find_licenses(documents: DataFrame, templates: DataFrame, least: float = 0.8
     id share what is found in any of them. A text that is null, empty or of one
     word has none.
     """
-    known = templates.select("license", F.monotonically_increasing_id().alias("template"), bigrams(words("template")).alias("grams")) \
-        .withColumn("m", F.size("grams"))
+    known = templates.select("license", F.monotonically_increasing_id().alias("template"), bigrams(words("template")).alias("grams"),
+                             neighbours(words("template")).alias("ordered")).withColumn("m", F.size("grams"))
     telling = telling_words([r[0] for r in known.select("grams").collect()], least)
     reach = (2 - least) / least
     sizes = sorted(r[0] for r in known.select("m").distinct().collect())
@@ -80,13 +120,15 @@ def find_licenses(documents: DataFrame, templates: DataFrame, least: float = 0.8
                       lambda w: F.arrays_overlap(w, F.array(*map(F.lit, telling)).cast("array<string>"))
                       & (F.size(F.array_distinct(w)) <= max(sizes, default=0) * reach + 1))
     # Exploding the finished bigrams keeps Spark from computing them again for every size compared.
-    passages = documents.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text")).select(
+    texts = documents.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text"))
+    passages = texts.select(
         "id", F.posexplode(F.transform(likely, bigrams)).alias("at", "grams")) \
         .withColumn("n", F.size("grams")).where(fits)
     shared = passages.select("id", "at", "n", F.explode("grams").alias("gram")) \
         .join(known.select("license", "template", "m", F.explode("grams").alias("gram")), "gram") \
         .groupBy("id", "at", "n", "license", "template", "m").count()
     found = shared.withColumn("score", 2 * F.col("count") / (F.col("n") + F.col("m"))).where(F.col("score") >= least) \
+        .select("id", "license", "score").unionByName(notices_inside(texts.where(spells_one(F.col("text"))), known, telling, least)) \
         .groupBy("id", "license").agg(F.max("score").alias("score")) \
         .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("license", "score"))).alias("licenses"))
     ids = documents.select(F.col(id_col).alias("own"))
