@@ -21,13 +21,16 @@ from rosterloom.llm.quality import judge_quality
 from rosterloom.llm.secret_scan import RULES, secret_spans
 from rosterloom.llm.simhash import near_duplicate_groups
 from rosterloom.llm.substring_dedup import remove_repeats
+from rosterloom.llm.token_alignment import add_link_counts, align_tokenizers, count_links
+from rosterloom.llm.token_counts import count_tokens, longest_within, tokens_of
 from rosterloom.llm.url_filter import judge_urls
+from rosterloom.session import materialize
 from rosterloom.sources.tables import read_table
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file of the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file of the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,4 +119,27 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probabilities of all documents; a seventh of them, by a checksum of the id, is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return score_documents(read_table(spark, tables_dir, "documents"), held_out,
-                           os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+                           tokenizer_path("piece_bpe_32k.model"))
+
+
+#: Tokens that a training sequence has room for.
+TOKEN_LIMIT = 1024
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each document, whether they exceed the limit, and how many characters stay within it."""
+    docs = read_table(spark, tables_dir, "documents")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    counted = count_tokens(docs.select(F.struct("doc_id", n_bytes).alias("doc"), "text"), tokenizer_path("byte_bpe_50k.json"), id_col="doc")
+    n_tokens = tokens_of("prefix_tokens").cast("long")
+    return counted.select("doc.*", n_tokens.alias("n_tokens"), (n_tokens > TOKEN_LIMIT).alias("over_limit"),
+                          longest_within("prefix_tokens", TOKEN_LIMIT).alias("chars_within_limit"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its pairs of tokens are in all documents."""
+    aligned = align_tokenizers(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = materialize(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"))
+    return add_link_counts(aligned, count_links(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
