@@ -22,7 +22,7 @@ from rosterloom.llm.secret_scan import RULES, secret_spans
 from rosterloom.llm.simhash import near_duplicate_groups
 from rosterloom.llm.substring_dedup import remove_repeats
 from rosterloom.llm.token_alignment import add_link_counts, align_tokenizers, count_links
-from rosterloom.llm.token_counts import count_tokens, longest_within, tokens_of
+from rosterloom.llm.token_counts import count_tokens, tokens_of
 from rosterloom.llm.url_filter import judge_urls
 from rosterloom.session import materialize
 from rosterloom.sources.tables import read_table
@@ -127,13 +127,12 @@ TOKEN_LIMIT = 1024
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens of each document, whether they exceed the limit, and how many characters stay within it."""
+    """Tokens of each document, and whether they exceed the limit."""
     docs = read_table(spark, tables_dir, "documents")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     counted = count_tokens(docs.select(F.struct("doc_id", n_bytes).alias("doc"), "text"), tokenizer_path("byte_bpe_50k.json"), id_col="doc")
     n_tokens = tokens_of("prefix_tokens").cast("long")
-    return counted.select("doc.*", n_tokens.alias("n_tokens"), (n_tokens > TOKEN_LIMIT).alias("over_limit"),
-                          longest_within("prefix_tokens", TOKEN_LIMIT).alias("chars_within_limit"))
+    return counted.select("doc.*", n_tokens.alias("n_tokens"), (n_tokens > TOKEN_LIMIT).alias("over_limit"))
 
 
 def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:

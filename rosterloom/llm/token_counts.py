@@ -18,6 +18,7 @@ from operator import sub
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +26,18 @@ from rosterloom.functions.cells import WHITE_SPACE
 from rosterloom.llm.words import blocks
 from rosterloom.session import ship_rosterloom
 
-#: White space with the run of other characters after it. No token crosses from
-#: one to the next, and where one is cut doesn't change those before it.
-UNIT = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-_BLANKS = re.compile(f"[{WHITE_SPACE}]*")
+#: How the tokenizer cuts a text into runs before it merges bytes.
+RUNS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Up to here, every version of Unicode has the same letters, digits and white space.
+SETTLED = "\u04FF"
+#: White space before a word: cut off behind it, all of it is one run, though the word may take its last space.
+GAPS = re.compile(f"[{WHITE_SPACE}]{{2,}}(?=[^{WHITE_SPACE}])")
 #: Endings that the tokenizer splits off whole; cut short, they fall apart at the apostrophe.
 LONG_ENDINGS = frozenset(["'re", "'ve", "'ll"])
-#: Units a worker remembers at once, and the longest that it does.
-REMEMBERED, LONGEST = 1 << 20, 64
+#: Runs a worker remembers at once, and the longest that it does.
+REMEMBERED, LONGEST = 1 << 19, 64
+#: Bytes of a run's beginning whose counts are remembered apart.
+HEAD = 6
 
 
 def byte_characters() -> list[str]:
@@ -43,95 +48,94 @@ def byte_characters() -> list[str]:
 
 
 class PrefixCounts(dict):
-    """For a unit of text, how much each of its characters adds to the token count of what goes before, as int32 bytes."""
+    """For a run of text, how much each of its characters adds to the token count, as int32 bytes."""
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokens = frozenset(self.tokenizer.get_vocab(with_added_tokens=False))
+        # Ids are one higher here, so that 0 can say that there is no token.
+        self.tokens = {t: i + 1 for t, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        self.names = {i: t for t, i in self.tokens.items()}
         self.tails = frozenset(t[i:] for t in self.tokens for i in range(len(t)))
-        self.special = [t["content"] for t in json.loads(definition)["added_tokens"]]
+        special = sorted((t["content"] for t in json.loads(definition)["added_tokens"]), key=len, reverse=True)
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self.byte_characters = byte_characters()
-        self.kept: dict[tuple[str, str], bool] = {}
-        self.runs: dict[str, list[int]] = {}
+        self.kept: dict[int, bool] = {}
+        self.heads: dict[str, tuple[list[int], list[int]]] = {}
 
-    def keeps(self, before: str, token: str) -> bool:
-        """Whether the tokenizer leaves these two tokens apart."""
+    def keeps(self, before: int, token: int) -> bool:
+        """Whether the tokenizer leaves these two tokens apart; none is before the first."""
         if len(self.kept) > REMEMBERED:
             self.kept.clear()
-        found = [t.value for t in self.tokenizer.model.tokenize(before + token)]
-        known = self.kept[before, token] = found == ([before, token] if before else [token])
+        found = [t.id + 1 for t in self.tokenizer.model.tokenize((self.names[before] if before else "") + self.names[token])]
+        known = self.kept[before << 32 | token] = found == ([before, token] if before else [token])
         return known
 
-    def of_run(self, run: str) -> list[int]:
-        """Token counts of the beginnings of text that is merged as one run, after each of its characters."""
-        if (known := self.runs.get(run)) is not None:
-            return known
-        code, tokens, kept = self.byte_characters, self.tokens, self.kept
-        data = run.encode()
-        text = "".join([code[b] for b in data])
-        last, counts = [""], [0]
-        for end in range(1, len(text) + 1):
+    def extend(self, text: str, last: list[int], counts: list[int]) -> None:
+        """Find the last token and the token count of every further beginning of a run, written in byte characters."""
+        tokens, kept = self.tokens, self.kept
+        for end in range(len(last), len(text) + 1):
             start = end - 1
             while True:
-                token = text[start:end]
-                if token in tokens:
-                    apart = kept.get((last[start], token))
-                    if apart or apart is None and self.keeps(last[start], token):
+                part = text[start:end]
+                token = tokens.get(part)
+                if token:
+                    before = last[start]
+                    apart = kept.get(before << 32 | token)
+                    if apart or apart is None and self.keeps(before, token):
                         break
                 start -= 1
-                if start < 0 or token not in self.tails:
-                    raise ValueError(f"no token ends {run[:40]!r} at byte {end}")
+                if start < 0 or part not in self.tails:
+                    raise ValueError(f"no token ends {text[:40]!r} at byte {end}")
             last.append(token)
             counts.append(counts[start] + 1)
-        counts = counts[1:] if len(data) == len(run) else \
-            [counts[i] for i in range(1, len(data) + 1) if i == len(data) or data[i] & 0xC0 != 0x80]
-        if len(run) <= LONGEST:
-            self.runs[run] = counts
-        return counts
 
-    def of_plain(self, unit: str) -> list[int]:
-        """Counts after each character of a unit without special tokens."""
-        blanks = _BLANKS.match(unit).end()
-        # While only white space is there, all of it is one run; what follows may then take its last space.
-        counts = list(self.of_run(unit[:blanks]))
-        if blanks == len(unit):
-            return counts
-        before = 0
-        for _, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(unit):
-            own = self.of_run(unit[start:end])
-            if unit[start:end] in LONG_ENDINGS:
-                own = [1, 2, own[-1]]
-            counts += [before + n for n in own[max(len(counts) - start, 0):]]
-            before += own[-1]
-        return counts
+    def of_run(self, run: str) -> list[int]:
+        """Token counts of the beginnings of text that is merged as one run, after each of its characters."""
+        code = self.byte_characters
+        data = run.encode()
+        text = "".join([code[b] for b in data])
+        # Many words begin alike.
+        head = text[:HEAD]
+        if (known := self.heads.get(head)) is None:
+            known = self.heads[head] = [0], [0]
+            self.extend(head, *known)
+        last, counts = known[0].copy(), known[1].copy()
+        self.extend(text, last, counts)
+        return counts[1:] if len(data) == len(run) else \
+            [counts[i] for i in range(1, len(data) + 1) if i == len(data) or data[i] & 0xC0 != 0x80]
 
-    def of_unit(self, unit: str) -> list[int]:
-        """Counts after each character of a unit."""
-        found = min(((unit.find(s), -len(s), s) for s in self.special if s in unit), default=None)
-        if not found:
-            return self.of_plain(unit)
-        at, _, special = found
-        # Until its last character is there, a special token is ordinary text.
-        counts = self.of_plain(unit[:at] + special[:-1])
-        counts.append((counts[at - 1] if at else 0) + 1)
-        rest = unit[at + len(special):]
-        return counts + [counts[-1] + n for n in (self.of_unit(rest) if rest else [])]
-
-    def __missing__(self, unit: str) -> bytes:
-        counts = self.of_unit(unit)
+    def __missing__(self, run: str) -> bytes:
+        counts = self.of_run(run)
+        if run in LONG_ENDINGS:
+            counts[1] = 2
         added = array("i", map(sub, counts, [0, *counts])).tobytes()
-        if len(unit) <= LONGEST:
-            self[unit] = added
+        if len(run) <= LONGEST:
+            self[run] = added
         return added
 
-    def added(self, text: str) -> bytes:
-        """What each character of a text adds to the count."""
+    def of_plain(self, text: str) -> np.ndarray:
+        """Counts of the first 0, 1, … characters of a text without special tokens."""
+        runs = RUNS.findall(text) if not text or max(text) <= SETTLED else \
+            [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        counts = np.cumsum(np.frombuffer(b"".join([bytes(4), *map(self.__getitem__, runs)]), np.int32), dtype=np.int32)
+        for gap in GAPS.finditer(text):
+            counts[gap.end()] = counts[gap.start()] + np.frombuffer(self[gap[0]], np.int32).sum()
+        return counts
+
+    def of_text(self, text: str) -> np.ndarray:
+        """Counts of the first 0, 1, … characters of a text."""
         if len(self) > REMEMBERED:
             self.clear()
-            self.runs.clear()
-        return b"".join(map(self.__getitem__, UNIT.findall(text)))
+            self.heads.clear()
+        parts, start, before = [], 0, 0
+        for found in self.special.finditer(text):
+            # Until its last character is there, a special token is ordinary text.
+            counts = before + self.of_plain(text[start:found.end() - 1])
+            parts.append(counts)
+            before, start = counts[found.start() - start] + 1, found.end()
+        return np.concatenate([*parts, before + self.of_plain(text[start:])]) if parts else self.of_plain(text)
 
 
 @lru_cache(maxsize=1)
@@ -144,13 +148,11 @@ def _count(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.Re
     for batch in batches:
         texts = [t or "" for t in batch.column(1).to_pylist()]
         for part in blocks(texts):
-            added = [bytes(4) + known.added(t) for t in texts[part]]
-            bounds = np.cumsum([0, *(len(a) // 4 for a in added)])
-            sums = np.cumsum(np.frombuffer(b"".join(added), np.int32), dtype=np.int64)
-            sums -= np.repeat(sums[bounds[:-1]], np.diff(bounds))  # each text starts from nothing
+            counts = [known.of_text(t) for t in texts[part]]
+            bounds = np.cumsum([0, *map(len, counts)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[part.start:part.stop],
-                 pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(sums.astype(np.int32)))], names=["id", "prefix_tokens"])
+                [batch.column(0)[part.start:part.stop], pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.concatenate(counts)))],
+                names=["id", "prefix_tokens"])
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
