@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterloom.operators import history, identity
-from rosterloom.sources.tables import STAGED_UPLOADS, read_table
+from rosterloom.operators.cleaning import clean_history, differing_copies
+from rosterloom.operators.corrections import corrections_due
+from rosterloom.operators.cover import claims_against_cover
+from rosterloom.plans.corrections import write_by_client
+from rosterloom.plans.store import new_store_root
+from rosterloom.sources.tables import SHEET_ROWS, STAGED_UPLOADS, UPLOAD_AUDIT, UPLOAD_ERRORS, read_table
 
 
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,9 +76,30 @@ def run_person_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def run_staging_vs_incoming_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every loadable roster file against its client's latest staged records."""
     from rosterloom.operators import roster
-    from rosterloom.sources.tables import SHEET_ROWS
 
     sr = read_table(spark, folder, SHEET_ROWS)
     loadable = roster.file_checks(sr).where("status = 'LOADED'").select("file_name")
     rows = roster.employee_data_rows(sr, roster.employee_sheets(sr)).join(loadable, "file_name", "left_semi")
     return history.staging_vs_incoming_changes(roster.staged_projection(rows), _staged(spark, folder))
+
+
+def run_claims_against_cover(spark: SparkSession, folder: str) -> DataFrame:
+    return claims_against_cover(read_table(spark, folder, SHEET_ROWS), _staged(spark, folder))
+
+
+def run_corrections_due(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected employees, written to one folder per client."""
+    due = corrections_due(_staged(spark, folder), read_table(spark, folder, UPLOAD_AUDIT), read_table(spark, folder, UPLOAD_ERRORS))
+    return write_by_client(due, new_store_root(spark, "corrections"))
+
+
+def run_clean_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned staging, audit and error tables and a report of copies that differ; returns the staging table as written."""
+    clean = clean_history(_staged(spark, folder), read_table(spark, folder, UPLOAD_AUDIT), read_table(spark, folder, UPLOAD_ERRORS))
+    root = new_store_root(spark, "clean-history")
+    clean.staging.write.parquet(f"{root}/{STAGED_UPLOADS}.parquet")
+    staging = read_table(spark, root, STAGED_UPLOADS)
+    clean.audit.write.parquet(f"{root}/{UPLOAD_AUDIT}.parquet")
+    clean.errors.write.parquet(f"{root}/{UPLOAD_ERRORS}.parquet")
+    differing_copies(staging).write.parquet(f"{root}/differing_copies.parquet")
+    return staging
