@@ -87,6 +87,10 @@ def plainly_aligned(text):
     return groups
 
 
+def pairs_of(links):
+    return list(map(tuple, np.frombuffer(links, "<u4").reshape(-1, 2).tolist()))
+
+
 @needs_files
 @pytest.mark.parametrize("whole_groups", [False, True])
 def test_tokenizers_are_aligned(documents, whole_groups):
@@ -97,7 +101,7 @@ def test_tokenizers_are_aligned(documents, whole_groups):
         assert r["groups"] == ";".join("|".join(",".join(map(str, side)) for side in g) for g in groups)
         assert (r["n_a"], r["n_b"], r["n_groups"]) == (sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups))
         links = [(x, y) for a, b in groups for x in a for y in b] if whole_groups else [(a[-1], b[-1]) for a, b in groups]
-        assert [tuple(link) for link in r["links"]] == links
+        assert pairs_of(r["links"]) == links
     assert found[3]["n_a"] == 0  # a written-out "▁" reads as a space
 
 
@@ -106,7 +110,7 @@ def test_tokenizers_are_aligned(documents, whole_groups):
 def test_link_counts_are_those_of_all_texts(documents, monkeypatch, frequent):
     monkeypatch.setattr(token_alignment, "FREQUENT", frequent)
     aligned = align_tokenizers(documents, BYTE_BPE, PIECES)
-    links = {r["doc_id"]: [tuple(x) for x in r["links"]] for r in aligned.select("doc_id", "links").collect()}
+    links = {r["doc_id"]: pairs_of(r["links"]) for r in aligned.select("doc_id", "links").collect()}
     count = Counter(pair for own in links.values() for pair in own)
     best = {b: max(n for (_, other), n in count.items() if other == b) for _, b in count}
     expected = {i: (len(own), sum(count[p] == best[p[1]] for p in own), sum(count[p] for p in own)) for i, own in links.items()}
