@@ -102,12 +102,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
     * ``id_col``; ``n_words``: words of the document;
     * ``n_hit``: words inside any benchmark window;
-    * ``items``: ids of the items with such windows, as sorted strings;
+    * ``items``: ids of the items with such windows, as sorted strings; a null id is an empty one;
     * ``spans``: the hit words as maximal ``(start, end)`` word ranges.
     """
     spark = documents.sparkSession
     ship_rosterloom(spark)
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
+    items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"), F.col(item_text_col).alias("text"))
     item_windows = items.mapInArrow(lambda b: _windows(b, window, None, None),
                                     _WINDOWS.replace("row long", "row string")) \
         .select(F.col("row").alias("item"), F.explode("windows").alias("w")).select("item", "w.*").drop("start").distinct()

@@ -4,7 +4,7 @@ The standard library's parser streams a page's events. Text is cut into lines
 at block elements, each line gets the ratio of its text to its tags, and the
 ratios are smoothed by a Gaussian. Lines above the page's threshold tell where the
 content is: the articles that hold them or, on a page that marks none, all from
-the first to the last of them.
+the first to the last of them, with the short lines around them up to the next menu.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Container
+from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
 
@@ -24,7 +25,7 @@ from rosterloom.session import ship_rosterloom
 
 #: Elements whose text is never part of an article.
 LEFT_OUT = frozenset("""
-    aside button datalist dialog footer form head header iframe input label legend menu nav noscript object
+    aside button datalist dialog footer head header iframe input label legend menu nav noscript object
     script select style svg template textarea title video audio canvas
 """.split())
 #: Classes, ids and roles of elements that hold something else than the article.
@@ -40,6 +41,7 @@ INLINE = frozenset("""
     a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small
     span strike strong sub sup time tt u var wbr
 """.split())
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold a whole article; one is taken or left as a whole.
@@ -90,14 +92,25 @@ def _named_otherwise(attrs: list[tuple[str, str | None]]) -> bool:
     return False
 
 
+@dataclass
+class _Line:
+    text: str
+    tags: int
+    article: int  # outermost one, or 0
+    part: _In
+    form: int  # or 0
+    links: int
+    linked: bool  # all but a few characters are links, and it is no heading
+
+
 class _Lines(HTMLParser):
     """Collects lines of text with their tags and the article they belong to."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, _In]] = []  # text, tags, article or 0, what it is part of
+        self.lines: list[_Line] = []
         self.text: list[str] = []
-        self.tags = 0
+        self.tags = self.links = self.link_chars = self.forms = 0
         self.path: list[tuple[str, _In, int]] = [("", _In.PAGE, 0)]  # open elements: name, what of, outermost article or 0
         self.open: Counter[str] = Counter()
         self.articles = 0
@@ -106,8 +119,9 @@ class _Lines(HTMLParser):
         text = _BLANKS.sub(" ", "".join(self.text)).strip()
         if text:
             _, part, article = self.path[-1]
-            self.lines.append((text, self.tags, article, part))
-        self.text, self.tags = [], 0
+            linked = self.link_chars > 0.9 * len(text.replace(" ", "")) and not any(self.open[h] for h in HEADINGS)
+            self.lines.append(_Line(text, self.tags, article, part, self.forms if self.open["form"] else 0, self.links, linked))
+        self.text, self.tags, self.links, self.link_chars = [], 0, 0, 0
 
     def close_element(self, names: Container[str], stops: Container[str]) -> None:
         """Close the innermost open element of these names with all inside it, unless one of ``stops`` lies between."""
@@ -151,6 +165,8 @@ class _Lines(HTMLParser):
                 part = _In.NAMED
         if part < _In.NAMED:
             self.tags += 1
+            self.links += tag == "a"
+            self.forms += tag == "form"
             if tag in WHOLE:
                 self.articles += 1
                 article = article or self.articles
@@ -167,6 +183,29 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.path[-1][1] < _In.NAMED:
             self.text.append(data)
+            if self.open["a"]:
+                self.link_chars += len("".join(data.split()))
+
+
+def _without_forms(lines: list[_Line]) -> list[_Line]:
+    """Leave out the text of forms, but for one that holds most of the page: some sites wrap every page in a form."""
+    sizes = Counter()
+    for line in lines:
+        sizes[line.form] += len(line.text)
+    wraps = {f for f, n in sizes.items() if 2 * n > sizes.total()}
+    return [line for line in lines if not line.form or line.form in wraps]
+
+
+def _grown(lines: list[_Line], first: int, last: int) -> list[_Line]:
+    """Lines ``first`` to ``last`` and those around them, such as a title or a closing remark, up to the next menu."""
+    def menu(at: int, beyond: int) -> bool:
+        return lines[at].linked and (lines[at].links > 1 or 0 <= beyond < len(lines) and lines[beyond].linked)
+
+    while first and not menu(first - 1, first - 2):
+        first -= 1
+    while last + 1 < len(lines) and not menu(last + 1, last + 2):
+        last += 1
+    return lines[first:last + 1]
 
 
 def main_text(html: str) -> str:
@@ -175,17 +214,19 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    if not parser.lines:
-        return ""
+    lines = _without_forms(parser.lines)
     # Comments and teasers may be articles too, but on a page of nothing else they are what it is about.
-    sure = any(part == _In.ARTICLE for *_, part in parser.lines)
-    texts, tags, articles = zip(*(line[:3] for line in parser.lines if not (sure and line[3] == _In.DOUBTFUL)))
-    ratios = np.array([len(t) for t in texts]) / np.maximum(tags, 1)
+    if any(line.part == _In.ARTICLE for line in lines):
+        lines = [line for line in lines if line.part != _In.DOUBTFUL]
+    if not lines:
+        return ""
+    ratios = np.array([len(line.text) / max(line.tags, 1) for line in lines])
     smooth = np.convolve(ratios, _KERNEL)[3:-3] / np.convolve(np.ones(len(ratios)), _KERNEL)[3:-3]
     high = np.flatnonzero(smooth >= min(smooth.std(), smooth.max()))
-    chosen = {articles[i] for i in high} - {0}
+    chosen = {lines[i].article for i in high} - {0}
     # Where the page marks its article, lines outside it are none of it.
-    return "\n\n".join(t for t, a in zip(texts, articles) if a in chosen) if chosen else "\n\n".join(texts[high[0]:high[-1] + 1])
+    kept = [line for line in lines if line.article in chosen] if chosen else _grown(lines, high[0], high[-1])
+    return "\n\n".join(line.text for line in kept)
 
 
 def extract_text(html: Column | str) -> Column:

@@ -38,7 +38,8 @@ class WordIds(dict):
         self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1] in b".," and word[:-1].decode().isalpha():
+        # A letter that lower-cases to a letter and a mark, such as İ, isn't apart from what follows.
+        if word[-1] in b".," and word[:-1].decode().lower().isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
         else:
             # Lower-case ASCII letters reach the vocabulary's merges as they are.

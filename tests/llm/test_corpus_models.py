@@ -13,7 +13,7 @@ from rosterloom.llm.packing import assign, pack_documents
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 needs_files = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR isn't set")
 
-TEXTS = [None, "", " ", "Hello, world. IT'S 42!", "naïve ÉCOLE <|endoftext|> ...", "word " * 3000, "same text", "same text"]
+TEXTS = [None, "", " ", "Hello, world. IT'S 42!", "naïve ÉCOLE <|endoftext|> ...", "DENİ. İ, ǅ.", "word " * 3000, "same text", "same text"]
 
 
 @needs_files
@@ -71,6 +71,6 @@ def test_scores(spark):
     expected = sum(math.log10((train.count(w) + 1) / (n + v + 1)) for w in ["hello", "same", "unseen", None])
     assert rows[99]["base_score"] == pytest.approx(expected)
     assert (rows[99]["n_tokens"], rows[99]["n_known"], rows[99]["train_tokens"]) == (4, 2, n)
-    assert rows[100]["score"] < rows[99]["score"] < rows[6]["score"] < 0
+    assert rows[100]["score"] < rows[99]["score"] < rows[7]["score"] < 0
     assert rows[0]["score"] == rows[1]["score"] == rows[2]["score"]
     assert score_documents(docs.limit(0), F.lit(False), model).count() == 0
