@@ -9,10 +9,11 @@ of one group. Words are aligned once per worker, however often they occur.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ from rosterloom.session import materialize, ship_rosterloom
 #: How SentencePiece vocabularies write a space.
 SPACE = "▁"
 #: Words whose alignment a worker remembers at once, and the longest that it does.
-REMEMBERED, LONGEST = 1 << 19, 64
+REMEMBERED, LONGEST = 400_000, 1 << 16
+#: Links are counted in tasks over about this many before they are shuffled, and summed over so many texts at once.
+COUNTED, SUMMED = 1 << 21, 1000
 #: The most frequent pairs of ids, whose counts every task holds; other pairs are joined.
 FREQUENT = 400_000
 
@@ -95,7 +98,7 @@ class Alignment:
 
 
 class Aligner(dict):
-    """For a word with its white space: tokens of a and b, groups, their text, and links as pairs of ids; None if the bytes differ."""
+    """Alignments of words with the white space before them, as places in the lists below."""
 
     def __init__(self, definition: str, model: bytes, whole_groups: bool) -> None:
         from sentencepiece import SentencePieceProcessor
@@ -117,6 +120,9 @@ class Aligner(dict):
         blank, other = f"[{WHITE_SPACE}]", f"[^{WHITE_SPACE}]"
         more = f"(?:[{''.join(sorted(inner))}]{blank}*{other}*)*" if inner else ""
         self.word = re.compile(f"{blank}+{other}*{more}")
+        # Ids as they stand in the groups' text: inside one side of a group, and at its end.
+        self.written = [str(i) + end for ids, ends in ((self.sizes_a, ",|"), (self.sizes_b, ",;")) for i in range(len(ids)) for end in ends]
+        self.forget()
 
     def encode_b(self, words: list[str]) -> list[list[int]]:
         """Pieces of words that begin with white space. SentencePiece puts a space before every text."""
@@ -124,66 +130,67 @@ class Aligner(dict):
         found = self.b.encode([w[p:] for w, p in zip(words, plain)], num_threads=1)
         return [(ids or [self.space]) if p else ids[1:] for ids, p in zip(found, plain)]
 
-    def learn(self, words: list[str]) -> dict[str, tuple | None]:
+    def forget(self) -> None:
+        self.clear()
+        self.groups: list[str] = [""]  # text of each word's groups; the first place is for words whose bytes differ
+        self.links: list[bytes] = [b""]
+        self.sizes = np.zeros((1, 3), np.int64)  # tokens of a and b, groups
+
+    def learn(self, words: list[str]) -> None:
         """Align these words, all in one matrix."""
-        of_a, of_b = [e.ids for e in self.a.encode_batch(words, add_special_tokens=False)], self.encode_b(words)
-        same = [b"".join([self.bytes_b[i] for i in ids]) == w.encode() for w, ids in zip(words, of_b)]
-        found: dict[str, tuple | None] = {w: None for w, s in zip(words, same) if not s}
-        words, of_a, of_b = ([x for x, s in zip(of, same) if s] for of in (words, of_a, of_b))
+        of_a, of_b = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)], self.encode_b(words)
+        changed = {w for w, ids in zip(words, of_b) if b"".join([self.bytes_b[i] for i in ids]) != w.encode()}
+        if changed:
+            self.update(dict.fromkeys(changed, 0))
+            of_a, of_b = ([ids for w, ids in zip(words, of) if w not in changed] for of in (of_a, of_b))
+            words = [w for w in words if w not in changed]
         if not words:
-            return found
-        ids_a, ids_b = (np.array([i for ids in of for i in ids], np.int64) for of in (of_a, of_b))
+            return
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(of), np.int64) for of in (of_a, of_b))
         aligned = Alignment.of(self.sizes_a[ids_a], self.sizes_b[ids_b])
         links = aligned.links(self.whole_groups)
-        pairs = (ids_a[links.rows()] << 32 | ids_b[links.columns]).tobytes()
+        pairs = np.stack([ids_a[links.rows()], ids_b[links.columns]], axis=1).astype("<u4").tobytes()
         # Words end where both tokenizers' tokens end, so groups and links never cross from one to the next.
         edge_a, edge_b = (np.cumsum([0, *map(len, of)]) for of in (of_a, of_b))
-        edge_link = links.starts[edge_a].tolist()
-        edge_group = [*aligned.group_a[edge_a[:-1]].tolist(), int(aligned.group_a[-1]) + 1]
-        groups = [",".join(map(str, a)) + "|" for a in _cut(ids_a, aligned.group_a)]
-        groups = [a + ",".join(map(str, b)) for a, b in zip(groups, _cut(ids_b, aligned.group_b))]
-        for i, w in enumerate(words):
-            g, h = edge_group[i:i + 2]
-            found[w] = len(of_a[i]), len(of_b[i]), h - g, ";".join(groups[g:h]), pairs[8 * edge_link[i]:8 * edge_link[i + 1]]
-        return found
-
-    def aligned(self, texts: list[str]) -> list[list[tuple]]:
-        """Each text's words with their alignments; none for an empty text and one whose bytes differ."""
+        edge_group = np.append(aligned.group_a[edge_a[:-1]], aligned.group_a[-1] + 1)
+        # All ids in the order of their groups, a's before b's, each with what follows it.
+        last_a, last_b = (np.append(g[1:] != g[:-1], True) for g in (aligned.group_a, aligned.group_b))
+        order = np.argsort(np.concatenate([2 * aligned.group_a, 2 * aligned.group_b + 1]), kind="stable")
+        written = np.concatenate([2 * ids_a + last_a, 2 * (ids_b + len(self.sizes_a)) + last_b])[order].tolist()
+        parts = [self.written[i] for i in written]
+        edge_part, edge_link = (edge_a + edge_b).tolist(), (8 * links.starts[edge_a]).tolist()
+        self.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.groups += ["".join(parts[i:j]) for i, j in pairwise(edge_part)]
+        self.links += [pairs[i:j] for i, j in pairwise(edge_link)]
+        self.sizes = np.concatenate([self.sizes, np.diff([edge_a, edge_b, edge_group]).T])
+
+    def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], list[bytes]]:
+        """Each text's tokens and groups, the groups' text, and its links; nothing for an empty text and one whose bytes differ."""
         if len(self) > REMEMBERED:
-            self.clear()
+            self.forget()
         words = [self.word.findall(" " + t) if t else [] for t in texts]
-        new = self.learn(list({w for text in words for w in text if w not in self}))
-        self.update((w, found) for w, found in new.items() if len(w) <= LONGEST)
-        out = [[self[w] if w in self else new[w] for w in text] for text in words]
-        return [[] if None in text else text for text in out]
-
-
-def _cut(ids: np.ndarray, groups: np.ndarray) -> list[list[int]]:
-    """The ids of each group."""
-    edges = np.flatnonzero(np.append(True, groups[1:] != groups[:-1])).tolist()
-    ids = ids.tolist()
-    return [ids[a:b] for a, b in zip(edges, [*edges[1:], len(ids)])]
-
-
-@lru_cache(maxsize=1)
-def _aligner(definition: str, model: bytes, whole_groups: bool) -> Aligner:
-    return Aligner(definition, model, whole_groups)
-
-
-_PAIR = pa.struct([("a", pa.int32()), ("b", pa.int32())])
+        if new := set(chain.from_iterable(words)).difference(self):
+            self.learn(list(new))
+        places = [list(map(self.__getitem__, text)) for text in words]
+        places = [[] if 0 in text else text for text in places]
+        flat = np.fromiter(chain.from_iterable(places), np.int64)
+        np.cumsum(self.sizes[flat], axis=0, out=(running := np.zeros((len(flat) + 1, 3), np.int64))[1:])
+        sums = np.diff(running[np.cumsum([0, *map(len, places)])], axis=0)
+        found = sums, ["".join([self.groups[i] for i in text])[:-1] for text in places], [b"".join([self.links[i] for i in text]) for text in places]
+        if any(len(w) > LONGEST for w in new):
+            self.forget()  # a text without white space must not stay in memory
+        return found
 
 
-def _align(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[pa.RecordBatch]:
+def _align(batches: Iterator[pa.RecordBatch], definition: str, model: bytes, whole_groups: bool) -> Iterator[pa.RecordBatch]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already gives each core a task
+    aligner = Aligner(definition, model, whole_groups)  # its memory goes with the task
     for batch in batches:
         texts = [t or "" for t in batch.column(1).to_pylist()]
         for part in blocks(texts):
-            found = aligner.aligned(texts[part])
-            pairs = np.frombuffer(b"".join([w[4] for text in found for w in text]), np.int64)
-            bounds = np.cumsum([0, *(sum([len(w[4]) for w in text]) // 8 for text in found)]).astype(np.int32)
-            links = pa.StructArray.from_arrays([pa.array((pairs >> 32).astype(np.int32)), pa.array(pairs.astype(np.int32))], fields=list(_PAIR))
+            sizes, groups, links = aligner.align(texts[part])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[part.start:part.stop], *(pa.array([sum([w[i] for w in text]) for text in found], pa.int64()) for i in range(3)),
-                 pa.array([";".join([w[3] for w in text]) for text in found], pa.string()), pa.ListArray.from_arrays(pa.array(bounds), links)],
+                [batch.column(0)[part.start:part.stop], *map(pa.array, sizes.T), pa.array(groups, pa.string()), pa.array(links, pa.binary())],
                 names=["id", "n_a", "n_b", "n_groups", "groups", "links"])
 
 
@@ -193,8 +200,8 @@ def align_tokenizers(documents: DataFrame, tokenizer_file: str, piece_file: str,
 
     One row per document: ``id_col``; ``n_a`` and ``n_b`` tokens; ``n_groups``, the
     shortest stretches that both tokenizers cut out; ``groups``, their ids as
-    ``a1,a2|b1;a3|b2,b3``; ``links``, pairs of ids of tokens that end together or,
-    with ``whole_groups``, of all tokens that share a group. A null or empty text
+    ``a1,a2|b1;a3|b2,b3``; ``links``, pairs of ids (little-endian unsigned 32-bit) of
+    tokens that end together or, with ``whole_groups``, of all tokens that share a group. A null or empty text
     has no tokens, nor has one whose bytes a tokenizer changes.
     """
     spark = documents.sparkSession
@@ -203,14 +210,47 @@ def align_tokenizers(documents: DataFrame, tokenizer_file: str, piece_file: str,
         files = spark.sparkContext.broadcast((a.read(), b.read()))
     source = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return source.mapInArrow(
-        lambda b: _align(b, _aligner(*files.value, whole_groups)),
-        f"id {source.schema['id'].dataType.simpleString()}, n_a long, n_b long, n_groups long, groups string, links array<struct<a:int,b:int>>",
+        lambda b: _align(b, *files.value, whole_groups),
+        f"id {source.schema['id'].dataType.simpleString()}, n_a long, n_b long, n_groups long, groups string, links binary",
     ).withColumnRenamed("id", id_col)
 
 
+def _pairs(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All rows' links, each pair (a, b) as the number b * 2**32 + a, and how many each row has."""
+    links = links.cast(pa.large_binary())
+    _, offsets, data = links.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[links.offset:links.offset + len(links) + 1] // 8
+    pairs = np.frombuffer(data, np.int64)[offsets[0]:offsets[-1]] if len(offsets) and offsets[-1] else np.zeros(0, np.int64)
+    return pairs, np.diff(offsets)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the links of a few million at a time."""
+    held, n = [], 0
+
+    def counted() -> pa.RecordBatch:
+        pairs, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "n"])
+
+    for batch in batches:
+        for at in range(0, len(batch), SUMMED):
+            held.append(_pairs(batch.column(0)[at:at + SUMMED])[0])
+            n += len(held[-1])
+            if n >= COUNTED:
+                yield counted()
+                held, n = [], 0
+    if held:
+        yield counted()
+
+
+#: The ids of a pair written as one number.
+_IDS = ["int(pair & 4294967295) AS a", "int(shiftright(pair, 32)) AS b"]
+
+
 def count_links(aligned: DataFrame) -> DataFrame:
     """How often each pair of ids is linked in all texts: ``a``, ``b``, ``n``, and ``best``, whether no other id of a is linked to b more often."""
-    counts = materialize(aligned.select(F.explode("links").alias("link")).groupBy("link.a", "link.b").agg(F.count("*").alias("n")))
+    pairs = aligned.select("links").mapInArrow(_count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = materialize(pairs.selectExpr(*_IDS, "n"))
     most = counts.groupBy("b").agg(F.max("n").alias("most"))
     return counts.join(most, "b").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best"))
 
@@ -227,6 +267,24 @@ def _least_frequent_held(counts: DataFrame) -> int:
     return least
 
 
+def _summed(batches: Iterator[pa.RecordBatch], known: np.ndarray, n: np.ndarray, best: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each row's links, sums over those that are known, and the others."""
+    for batch in batches:
+        for start in range(0, len(batch), SUMMED):
+            part = batch.slice(start, SUMMED)
+            pairs, sizes = _pairs(part.column(1))
+            text = np.repeat(np.arange(len(part)), sizes)
+            at = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
+            found = known[at] == pairs if len(known) else np.zeros(len(pairs), bool)
+            sums = np.zeros((2, len(part)), np.int64)
+            for out, values in zip(sums, (best, n)):
+                np.add.at(out, text[found], values[at[found]].astype(np.int64))
+            bounds = np.searchsorted(text[~found], np.arange(len(part) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(sizes.astype(np.int64)), *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(bounds), pa.array(pairs[~found]))],
+                names=["row", "n_links", "n_best", "count_sum", "rest"])
+
+
 def add_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """Each row of ``aligned`` with ``n_links``, ``n_best`` (links of the pair that is best for its b) and ``count_sum`` (counts of its links, summed), without the links.
 
@@ -235,29 +293,19 @@ def add_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     spark = aligned.sparkSession
     counts = materialize(counts)
     top = counts.where(F.col("n") >= _least_frequent_held(counts)) \
-        .select((F.shiftleft(F.col("a").cast("long"), 32) + F.col("b")).alias("pair"), "n", "best").toArrow().sort_by("pair")
+        .select(F.expr("shiftleft(CAST(b AS bigint), 32) + a").alias("pair"), "n", "best").toArrow().sort_by("pair")
     held = spark.sparkContext.broadcast(tuple(top[c].to_numpy() for c in ("pair", "n", "best")))
 
-    @F.arrow_udf("n_links long, n_best long, count_sum long, rest array<long>")
-    def summed(links: pa.Array) -> pa.Array:
-        known, n, best = held.value
-        flat = links.flatten()
-        pairs = flat.field("a").to_numpy().astype(np.int64) << 32 | flat.field("b").to_numpy()
-        sizes = np.diff(links.offsets.to_numpy())
-        text = np.repeat(np.arange(len(links)), sizes)
-        at = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
-        found = known[at] == pairs if len(known) else np.zeros(len(pairs), bool)
-        sums = np.zeros((2, len(links)), np.int64)
-        for out, values in zip(sums, (best, n)):
-            np.add.at(out, text[found], values[at[found]].astype(np.int64))
-        rest = pa.ListArray.from_arrays(pa.array(np.searchsorted(text[~found], np.arange(len(links) + 1)).astype(np.int32)), pa.array(pairs[~found]))
-        return pa.StructArray.from_arrays([pa.array(sizes.astype(np.int64)), *map(pa.array, sums), rest], names=["n_links", "n_best", "count_sum", "rest"])
-
-    rows = materialize(aligned.select(F.monotonically_increasing_id().alias("_at"), *(F.col(c) for c in aligned.columns if c != "links"), summed("links").alias("_sums")))
-    rare = rows.select("_at", F.explode("_sums.rest").alias("pair")).groupBy("_at", "pair").agg(F.count("*").alias("times")) \
-        .select("_at", "times", F.shiftright("pair", 32).cast("int").alias("a"), F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("b"))
-    more = rare.join(counts, ["a", "b"]).groupBy("_at").agg(
-        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("_best"), F.sum(F.col("times") * F.col("n")).alias("_sum"))
-    return rows.join(more, "_at", "left").select(
-        *(F.col(c) for c in aligned.columns if c != "links"), F.col("_sums.n_links").alias("n_links"),
-        (F.col("_sums.n_best") + F.coalesce("_best", F.lit(0))).alias("n_best"), (F.col("_sums.count_sum") + F.coalesce("_sum", F.lit(0))).alias("count_sum"))
+    kept = [c for c in aligned.columns if c != "links"]
+    row = F.struct(F.monotonically_increasing_id().alias("at"), *kept).alias("row")
+    source = aligned.select(row, "links")
+    # Plain Arrow batches in and out: Spark then holds no rows back for a function's results.
+    rows = materialize(source.mapInArrow(
+        lambda b: _summed(b, *held.value),
+        f"row {source.schema['row'].dataType.simpleString()}, n_links long, n_best long, count_sum long, rest array<long>"))
+    rare = rows.select("row.at", F.explode("rest").alias("pair")).groupBy("at", "pair").agg(F.count("*").alias("times")).selectExpr("at", "times", *_IDS)
+    more = rare.join(counts, ["a", "b"]).groupBy("at").agg(
+        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("more_best"), F.sum(F.col("times") * F.col("n")).alias("more_sum"))
+    return rows.join(more, F.col("row.at") == F.col("at"), "left").select(
+        *(F.col("row")[c].alias(c) for c in kept), "n_links", (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
+        (F.col("count_sum") + F.coalesce("more_sum", F.lit(0))).alias("count_sum"))
