@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterloom.operators import history, identity
+from rosterloom.operators.accounts import amounts_left_out, client_month_account
 from rosterloom.operators.cleaning import clean_history, differing_copies
 from rosterloom.operators.corrections import corrections_due
 from rosterloom.operators.cover import claims_against_cover
+from rosterloom.operators.directory import member_directory
+from rosterloom.operators.pseudonyms import pseudonymize_errors, pseudonymize_staging
 from rosterloom.plans.corrections import write_by_client
 from rosterloom.plans.store import new_store_root
 from rosterloom.sources.tables import SHEET_ROWS, STAGED_UPLOADS, UPLOAD_AUDIT, UPLOAD_ERRORS, read_table
@@ -103,3 +109,30 @@ def run_clean_staging(spark: SparkSession, folder: str) -> DataFrame:
     clean.errors.write.parquet(f"{root}/{UPLOAD_ERRORS}.parquet")
     differing_copies(staging).write.parquet(f"{root}/differing_copies.parquet")
     return staging
+
+
+def run_member_directory(spark: SparkSession, folder: str) -> DataFrame:
+    return member_directory(_staged(spark, folder))
+
+
+def run_client_month_account(spark: SparkSession, folder: str) -> DataFrame:
+    """The account per client and month; a report of amounts without a date or a needed column is written beside it."""
+    sheet_rows = read_table(spark, folder, SHEET_ROWS)
+    root = new_store_root(spark, "accounts")
+    amounts_left_out(sheet_rows).write.parquet(f"{root}/amounts_left_out.parquet")
+    client_month_account(sheet_rows, _staged(spark, folder)).write.parquet(f"{root}/client_month_account.parquet")
+    return read_table(spark, root, "client_month_account")
+
+
+def run_pseudonymize_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write staging, audit and error tables without personal data; returns the staging table as written.
+
+    The environment variable PSEUDONYM_SECRET holds the secret. Without it a new one
+    is drawn and forgotten, so later releases can't be linked to this one.
+    """
+    secret = os.environ.get("PSEUDONYM_SECRET", "").encode() or secrets.token_bytes(32)
+    root = new_store_root(spark, "released-history")
+    pseudonymize_staging(_staged(spark, folder), secret).write.parquet(f"{root}/{STAGED_UPLOADS}.parquet")
+    pseudonymize_errors(read_table(spark, folder, UPLOAD_ERRORS), secret).write.parquet(f"{root}/{UPLOAD_ERRORS}.parquet")
+    read_table(spark, folder, UPLOAD_AUDIT).drop("message").write.parquet(f"{root}/{UPLOAD_AUDIT}.parquet")
+    return read_table(spark, root, STAGED_UPLOADS)
