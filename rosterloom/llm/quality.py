@@ -227,4 +227,12 @@ def judge_quality(documents: DataFrame, labels: DataFrame, *, id_col: str = "doc
     return source.mapInArrow(
         lambda b: _judge(b, scorers.value),
         f"row {source.schema['row'].dataType.simpleString()}, {', '.join(c + ' long' for c in _COUNTS)}, "
-        "base_failed boolean, kept boolean, p_good double, p_toxic double").select("row.*", *_COUNTS, "base_failed", "kept", "p_good", "p_toxic")
+        "base_failed boolean, kept boolean, p_good double, p_toxic double").select(
+            *(F.col("row")[c].alias(c) for c in keep or [id_col]), *_COUNTS, "base_failed", "kept", "p_good", "p_toxic")
+
+
+def kept_documents(documents: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that ``judge_quality`` keeps, with all their columns, whatever these are called. A null or empty text goes."""
+    whole = documents.select(F.struct("*").alias("document"), F.col(id_col).alias("id"), F.col(text_col).alias("body"))
+    named = labels.withColumnRenamed(id_col, "id")
+    return judge_quality(whole, named, id_col="id", text_col="body", keep=["document"]).where("kept").select("document.*")

@@ -39,11 +39,11 @@ class Rule:
 
 #: What stands between the lines of a key: line ends, plain or escaped, and the marks of quotes, comments and omissions.
 _GAP = rb"""(?:\\+[nrt]?|[\s"'`>#*|,;+/.\xE2\x80\xA6])*+"""
-_KEY_HEADERS = rb"(?:" + _GAP + rb"""[A-Z][A-Za-z]*-[A-Za-z-]+:\x20?[^\s\\"']++)*+"""
+_KEY_HEADERS = rb"(?:" + _GAP + rb"""(?:[A-Z][A-Za-z]*-[A-Za-z-]+:\x20?[^\s\\"']++|(?:Version|Comment|Charset):\x20[^\n\\"']*+))*+"""
 #: The rest of a key: all lines through its END line or, without one, what is base64 beyond doubt. Words of a
 #: sentence are neither: they share their line and have no digits or capitals inside.
 _KEY_BODY = _KEY_HEADERS + rb"(?:" + _GAP + rb"(?:[A-Za-z0-9+/=]{24,}+|[A-Za-z0-9+/=]++(?=[\x20\t\r\"',;+]*+(?:\n|\\+[nr]))))*+" \
-    rb"(?:" + _GAP + rb"[A-Za-z0-9+/=]++)?+" + _GAP + rb"-+END [A-Z ]*PRIVATE KEY-+" \
+    rb"(?:" + _GAP + rb"[A-Za-z0-9+/=]++)?+" + _GAP + rb"-+END [A-Z ]*PRIVATE KEY(?: BLOCK)?-+" \
     rb"|" + _KEY_HEADERS + _GAP + rb"[A-Za-z0-9+/=]{24,}+" \
     rb"(?:" + _GAP + rb"(?:[A-Za-z0-9+/=]{24,}+|(?=[A-Za-z]*[0-9+/=]|[A-Za-z][a-z]*[A-Z])[A-Za-z0-9+/=]++))*+"
 
@@ -51,8 +51,11 @@ RULES = (
     Rule("assign", rb"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 8),
     Rule("access", rb"AKIA([A-Z0-9]+)", 12),
     Rule("hex", rb"([0-9a-f]+)", 32),
-    Rule("key_block", rb"-----BEGIN [A-Z ]*PRIVATE KEY(-+)", 5, _KEY_BODY),
+    Rule("key_block", rb"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?(-+)", 5, _KEY_BODY),
     Rule("github", rb"gh[opsu]_([A-Za-z0-9]+)", 36, marked_from=1),
+    # Keys of Github, Slack, Google and Stripe, and JSON web tokens, whose further parts follow after dots.
+    Rule("service", rb"(?:github_pat_|xox[abeoprs]-|AIza|[rs]k_live_|eyJhbGciOi|eyJ0eXAiOi)([A-Za-z0-9_-]+)", 24, rb"(?:\.[A-Za-z0-9_-]+)*+", marked_from=1),
+    Rule("aws_secret", rb"""(?i:secret_access_key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/]+)""", 40, marked_from=1),
 )
 
 
@@ -116,15 +119,18 @@ def secret_spans(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
 
 
 def redact(text: Column | str, spans: Column | str, mark: str = "[SECRET]") -> Column:
-    """The text with ``mark`` in place of every secret; overlapping spans become one mark."""
-    text, spans = (F.col(c) if isinstance(c, str) else c for c in (text, spans))
-    nothing = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def step(done: Column, s: Column) -> Column:
-        return F.struct(
-            F.when(s["start"] < done["at"], done["out"]).otherwise(
-                F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(mark))).alias("out"),
-            F.greatest(done["at"], s["end"]).alias("at"))
-
-    return F.when(F.size(spans) > 0, F.aggregate(
-        spans, nothing, step, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))).otherwise(text)
+    """The text with ``mark`` in place of every secret; overlapping spans become one mark. A null text stays null."""
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([_redact(t, s, mark) if t and s else t for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+
+    return redacted(text, spans)
+
+
+def _redact(text: str, spans: list[dict], mark: str) -> str:
+    parts, at = [], 0
+    for s in spans:
+        if s["start"] >= at:
+            parts += text[at:s["start"]], mark
+        at = max(at, s["end"])
+    return "".join([*parts, text[at:]])

@@ -21,7 +21,7 @@ def path_of(url: Column | str) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", *, url_col: str = "url") -> DataFrame:
-    """``pages`` with the columns ``host``, ``path``, ``rule`` and ``verdict``.
+    """``pages`` with the columns ``host``, ``path``, ``rule`` and ``verdict``, which replace columns of these names.
 
     ``rules`` holds ``host``, ``path`` and ``verdict``. A rule fits its host and all
     subdomains if the URL's path starts with the rule's. The longest rule wins;
@@ -43,12 +43,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", *, ur
     expressions = F.flatten(F.transform(suffixes, lambda h: F.transform(
         prefixes, lambda n: F.sha2(F.concat_ws(" ", h, F.substring(F.col("path"), F.lit(1), n)), 256))))
 
-    located = pages.withColumns({"host": host_of(url_col), "path": path_of(url_col)})
+    # The page's own columns travel in a struct, so that none can clash with those made here.
+    located = pages.select(F.struct("*").alias("page"), host_of(url_col).alias("host"), path_of(url_col).alias("path"))
     short = 2 * PREFIX_BYTES
     best = located.select("host", "path").distinct().select("host", "path", F.explode(expressions).alias("digest")) \
         .withColumn("short", F.substring("digest", 1, short)) \
         .join(rules.withColumn("short", F.substring("rule_digest", 1, short)), "short").where("digest = rule_digest") \
         .groupBy("host", "path").agg(F.max(F.struct(F.length("rule"), "host_length", "verdict", "rule")).alias("best"))
     return located.join(best, ["host", "path"], "left").select(
-        *(located[c] for c in pages.columns if c not in ("host", "path")), "host", "path",
+        *(F.col("page")[c].alias(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict")), "host", "path",
         F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
