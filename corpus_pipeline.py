@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rosterloom.llm.decontamination import find_contamination
 from rosterloom.llm.jobs import tokenizer_path
 from rosterloom.llm.packing import pack_documents
-from rosterloom.llm.quality import judge_quality
+from rosterloom.llm.quality import kept_documents
 from rosterloom.llm.secret_scan import redact, secret_spans
 from rosterloom.llm.simhash import near_duplicate_groups
 from rosterloom.session import materialize
@@ -22,9 +22,8 @@ from rosterloom.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, of low quality or toxic."""
-    verdicts = judge_quality(docs, read_table(spark, tables_dir, "labels"), keep=docs.columns)
-    return verdicts.where("kept").select(docs.columns)
+    """Drop documents that are too short, too repetitive, of low quality or toxic; null and empty texts go too."""
+    return kept_documents(docs, read_table(spark, tables_dir, "labels"))
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
@@ -45,20 +44,20 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that repeat ten or more words in a row of a benchmark item."""
+    """Drop documents that repeat ten or more words in a row of a benchmark item; null and empty texts repeat nothing."""
     keyed = with_row_key(docs)
     found = find_contamination(keyed, read_table(spark, tables_dir, "benchmark"), id_col="_row")
     return keyed.join(found.where("n_hit > 0").select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace keys, tokens and passwords in the texts by a mark."""
-    return docs.withColumn("_spans", secret_spans("text")).withColumn("text", redact("text", "_spans")) \
+    """Replace keys, tokens and passwords in the texts by a mark; null and empty texts stay as they are."""
+    return docs.withColumn("text", redact("text", secret_spans("text"))) \
         .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 4096."""
+    """Pack the documents' tokens into sequences of 4096; a null or empty text is its end token alone."""
     return pack_documents(docs, tokenizer_path())
 
 
