@@ -4,6 +4,10 @@ Letters are hashed to a few symbols. A word's reduced form has few enough
 neighbours to list them all: every form that one inserted, deleted or replaced
 symbol makes. These are joined with the reduced forms of the vocabulary, and the
 words that meet are compared letter by letter.
+
+Every join has the vocabulary on both sides. Its compact files look small enough
+to broadcast long after its rows outgrow the driver's memory, so each join is
+hinted to sort and merge.
 """
 
 from __future__ import annotations
@@ -121,7 +125,7 @@ def near_words(words: DataFrame) -> DataFrame:
     bits = words.sparkSession.sparkContext.broadcast(_filter_of(forms))
     listed = forms.select("word").mapInArrow(lambda b: _neighbours(b, bits.value), "word string, form long")
     other = forms.select("form", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return listed.join(other, "form").where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
+    return listed.join(other.hint("merge"), "form").where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
 
 
 def _roots(links: DataFrame) -> DataFrame:
@@ -133,7 +137,7 @@ def _roots(links: DataFrame) -> DataFrame:
     roots = materialize(links.select("word", F.col("form").alias("root")))
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        roots = materialize(roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")))
+        roots = materialize(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")))
         if roots.where("moved").isEmpty():
             return roots.select("word", "root")
         roots = roots.select("word", "root")
@@ -150,9 +154,9 @@ def group_spellings(words: DataFrame, ratio: int = 5) -> DataFrame:
     """
     best = near_words(words).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), F.col("near").alias("form"))).alias("best"))
-    led = words.select("word", "n").join(best, "word", "left")
+    led = words.select("word", "n").join(best.hint("merge"), "word", "left")
     variant = -F.col("best.less") >= ratio * F.col("n")
     led = materialize(led.select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
                                  F.when(variant, F.col("best.form")).alias("form"), F.when(variant, -F.col("best.less")).alias("form_n")))
-    return led.join(_roots(led.where("form is not null")), "word", "left") \
+    return led.join(_roots(led.where("form is not null")).hint("merge"), "word", "left") \
         .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from rosterloom.llm import token_alignment
-from rosterloom.llm.spelling import count_words, group_spellings
+from rosterloom.llm.spelling import count_words, group_spellings, near_words
 from rosterloom.llm.token_alignment import Csr, add_link_counts, align_tokenizers, count_links
 from rosterloom.llm.token_counts import count_tokens, longest_within, tokens_of
 
@@ -145,6 +145,12 @@ def test_spelling_variants(spark):
     assert group_spellings(table.limit(0)).count() == 0
 
 
+def test_the_vocabulary_is_never_broadcast(spark):
+    table = spark.createDataFrame([("kitten", 50), ("kiten", 5), ("sitten", 9)], "word string, n long")
+    for joined in (near_words(table), group_spellings(table)):
+        assert joined.count() and "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_words_are_counted_whole(spark):
     texts = [None, "", "Straße STRASSE straße", "straße, Éclairs éclairs straße_STRAßE short", "éclairs"]
     expected = Counter(w.translate({c: c + 32 for c in range(65, 91)}) for t in texts for w in re.findall("[A-Za-zÀ-ÿ]+", t or ""))
