@@ -15,7 +15,7 @@ from rosterloom.llm.decontamination import find_contamination
 from rosterloom.llm.jobs import tokenizer_path
 from rosterloom.llm.packing import pack_documents
 from rosterloom.llm.quality import kept_documents
-from rosterloom.llm.secret_scan import redact, secret_spans
+from rosterloom.llm.secret_scan import redact
 from rosterloom.llm.simhash import near_duplicate_groups
 from rosterloom.session import materialize
 from rosterloom.sources.tables import read_table
@@ -52,7 +52,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace keys, tokens and passwords in the texts by a mark; null and empty texts stay as they are."""
-    return docs.withColumn("text", redact("text", secret_spans("text"))) \
+    return docs.withColumn("text", redact("text")) \
         .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

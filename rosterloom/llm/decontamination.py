@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterloom.llm.words import ALPHANUMERIC, Words, blocks, split, utf8, window_hashes
+from rosterloom.llm.words import ALPHANUMERIC, BLOCK_BYTES, Words, blocks, split, utf8, window_hashes
 from rosterloom.session import ship_rosterloom
 
 K_GRAM = 5
@@ -47,7 +47,7 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int, lengths: list[int]
     window if it has fewer words. With them: windows of these lengths that pass the filter."""
     for batch in batches:
         rows, texts = batch.column(0), [t.lower() for t in utf8(batch.column(1))]
-        for part in blocks(texts):
+        for part in blocks(texts, BLOCK_BYTES // 4):  # a window takes dozens of bytes for each byte of text
             words = split(texts[part], ALPHANUMERIC)
             hashes, counts = words.hashes(), np.diff(words.bounds)
             found = []

@@ -32,6 +32,9 @@ REPEAT_WINDOW = 5
 MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
 #: A document is kept if it is probably good and probably not toxic.
 MIN_GOOD, MAX_TOXIC = 0.5, 0.5
+#: Features are found for so many documents, or for texts of about so many bytes, at
+#: a time: the arrays hold dozens of bytes for each byte of text.
+GROUP, GROUP_BYTES = 50, 1 << 18
 
 
 def repeated_words(texts: list[bytes], window: int = REPEAT_WINDOW) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +119,7 @@ def fit(texts: list[bytes], labels: np.ndarray, held_out: np.ndarray, decay: flo
     y = labels[learnt]
     if len(np.unique(y)) < 2:
         return None
-    groups = [learnt[i:i + 200] for i in range(0, len(learnt), 200)]
+    groups = [learnt[i:i + GROUP] for i in range(0, len(learnt), GROUP)]
     seen = np.zeros((2, FEATURES))  # documents of either label by bucket
     for group in groups:
         text, bucket, _ = ngrams([texts[i] for i in group])
@@ -125,16 +128,20 @@ def fit(texts: list[bytes], labels: np.ndarray, held_out: np.ndarray, decay: flo
     odds = np.log((seen[1] + 1) / ((y == 1).sum() + 2)) - np.log((seen[0] + 1) / ((y == 0).sum() + 2))
     signal = np.where(seen.sum(axis=0) >= MIN_DOCUMENTS, np.abs(odds) * np.sqrt(seen.sum(axis=0)), 0)
     chosen = signal > max(0, np.partition(signal, -CHOSEN)[-CHOSEN])
-    parts = [ngrams([texts[i] for i in group], chosen) for group in groups]
-    text = np.concatenate([t + 200 * k for k, (t, _, _) in enumerate(parts)])
-    bucket = np.concatenate([b for _, b, _ in parts])
     place = np.cumsum(chosen) - 1  # buckets numbered without gaps
-    column, value = place[bucket], np.concatenate([v for _, _, v in parts]) * odds[bucket]
     n = int(chosen.sum())
+    parts = []
+    for group in groups:
+        text, bucket, value = ngrams([texts[i] for i in group], chosen)
+        parts.append((text.astype(np.int32), place[bucket].astype(np.int32), value * odds[bucket]))
 
     def gradient(w: np.ndarray) -> np.ndarray:
-        off = (_sigmoid(np.bincount(text, weights=w[column] * value, minlength=len(y)) + w[n]) - y) / len(y)
-        return np.append(np.bincount(column, weights=value * off[text], minlength=n) + decay * w[:n], off.sum())
+        slopes, off = np.zeros(n), np.zeros(len(y))
+        for k, (text, column, value) in enumerate(parts):
+            own = slice(GROUP * k, GROUP * (k + 1))
+            off[own] = (_sigmoid(np.bincount(text, weights=w[column] * value, minlength=len(y[own])) + w[n]) - y[own]) / len(y)
+            np.add.at(slopes, column, value * off[own][text])
+        return np.append(slopes + decay * w[:n], off.sum())
 
     w = _minimise(gradient, np.zeros(n + 1), 150, 0.1)
     weights = np.zeros(FEATURES)
@@ -143,7 +150,7 @@ def fit(texts: list[bytes], labels: np.ndarray, held_out: np.ndarray, decay: flo
     kept = np.flatnonzero(held_out)
     if len(np.unique(labels[kept])) < 2:
         return scorer
-    margins = np.concatenate([scorer.margins([texts[i] for i in kept[k:k + 200]]) for k in range(0, len(kept), 200)])
+    margins = np.concatenate([scorer.margins([texts[i] for i in kept[k:k + GROUP]]) for k in range(0, len(kept), GROUP)])
     # Counts one more row of either label, so that a clean split stays finite.
     aim = np.where(labels[kept] == 1, 1 - 1 / ((labels[kept] == 1).sum() + 2), 1 / ((labels[kept] == 0).sum() + 2))
 
@@ -160,6 +167,7 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not rows:
         return
     texts = [t for chunk in rows["text"].chunks for t in utf8(chunk)]
+    rows = rows.drop_columns("text")
     held_out = rows["held_out"].to_numpy()
     for name in ("quality", "toxic"):
         known = np.flatnonzero(rows[name].is_valid().to_numpy())
@@ -192,7 +200,7 @@ _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 def _judge(batches: Iterator[pa.RecordBatch], scorers: dict[str, Scorer]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = utf8(batch.column(1))
-        for part in blocks(texts):
+        for part in blocks(texts, GROUP_BYTES):
             own = texts[part]
             n_words, n_repeated = repeated_words(own)
             chars = [len(t.translate(None, BLANKS).decode()) for t in own]

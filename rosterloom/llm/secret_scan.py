@@ -99,6 +99,10 @@ def find_spans(texts: list[bytes], rules: tuple[Rule, ...], automaton: Automaton
                    sorted(found[i], key=lambda s: (s[0], s[2], s[1]))]
 
 
+def _named(texts: pa.Array, rules: tuple[Rule, ...], automaton: Automaton) -> list[list[dict]]:
+    return [[{"kind": rules[n].kind, "start": a, "end": b} for a, b, n in s] for s in find_spans(utf8(texts), rules, automaton)]
+
+
 def secret_spans(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
     """The secrets of a text as ``array<struct<kind, start, end>>``.
 
@@ -112,17 +116,33 @@ def secret_spans(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
 
     @F.arrow_udf("array<struct<kind:string,start:int,end:int>>")
     def spans(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"kind": rules[n].kind, "start": a, "end": b} for a, b, n in s] for s in find_spans(utf8(texts), rules, automaton)],
-                        pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
+        return pa.array(_named(texts, rules, automaton), pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 
     return spans(text)
 
 
-def redact(text: Column | str, spans: Column | str, mark: str = "[SECRET]") -> Column:
-    """The text with ``mark`` in place of every secret; overlapping spans become one mark. A null text stays null."""
+def redact(text: Column | str, spans: Column | str | None = None, mark: str = "[SECRET]") -> Column:
+    """The text with ``mark`` in place of every secret; overlapping spans become one mark. A null text stays null.
+
+    Without ``spans``, those that ``secret_spans`` gives are found on the way. Each
+    task then needs one Python worker, not one to find them and one to redact.
+    """
+    def marked(texts: pa.Array, spans: list[list[dict] | None]) -> pa.Array:
+        return pa.array([_redact(t, s, mark) if t and s else t for t, s in zip(texts.to_pylist(), spans)], pa.string())
+
+    if spans is None:
+        ship_rosterloom(SparkSession.active())
+        automaton = automaton_of(RULES)
+
+        @F.arrow_udf("string")
+        def searched(texts: pa.Array) -> pa.Array:
+            return marked(texts, _named(texts, RULES, automaton))
+
+        return searched(text)
+
     @F.arrow_udf("string")
     def redacted(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([_redact(t, s, mark) if t and s else t for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+        return marked(texts, spans.to_pylist())
 
     return redacted(text, spans)
 
